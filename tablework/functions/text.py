@@ -61,7 +61,7 @@ def iso_date(c: Column) -> Column:
     Surrounding white space is ignored; the parts must be 4, 2 and 2 ASCII digits.
     """
     t = strip_space(c)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def clean_price(c: Column) -> Column:
