@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablework.session import checkpoint_root
+
 
 def reachable_within(edges: DataFrame, start: str, max_hops: int | None = None) -> DataFrame:
     """``node, hops``: every node reachable from ``start``, with the fewest edges to it.
@@ -15,6 +17,7 @@ def reachable_within(edges: DataFrame, start: str, max_hops: int | None = None)
     checkpointed each round to keep the plan short.  ``start`` itself is not returned.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     e = edges.select("src", "dst").distinct().checkpoint()
     reached = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = reached

@@ -42,12 +42,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     'corrupt'.  ``text`` is the line without the trailing carriage return.  The typed
     flight fields are filled for valid lines only.
     """
+    text = drop_trailing_cr(F.col("line"))
+    # The split is produced by a generator, so it runs once per line: filters on the
+    # outcome stay above it instead of being rewritten into repeated splits of the line.
     base = lines.select(
         "source_file",
         "line_no",
         "arrived_at",
-        drop_trailing_cr(F.col("line")).alias("text"),
-    ).withColumn("fields", csv_fields(F.col("text")))
+        F.inline(F.array(F.struct(text.alias("text"), csv_fields(text).alias("fields")))),
+    )
     f = F.col("fields")
     ints_ok = F.lit(True)
     for i, name in enumerate(FLIGHT_FIELDS):
@@ -65,9 +68,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         v = F.get(f, i)
         v = int_or_null(v) if name in INT_FIELDS else F.nullif(v, F.lit(""))
         typed.append(F.when(F.col("kind") == "valid", v).alias(name))
-    return base.withColumn("kind", kind).select(
-        "source_file", "line_no", "arrived_at", "text", "kind", *typed
+    # The outcome also comes out of a generator: a filter on it then tests one short
+    # string instead of carrying the whole validity test into its generated code.
+    staged = base.select(
+        "source_file", "line_no", "arrived_at", "text", "fields",
+        F.inline(F.array(F.struct(kind.alias("kind")))),
     )
+    return staged.select("source_file", "line_no", "arrived_at", "text", "kind", *typed)
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:
