@@ -15,10 +15,10 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
     modification time.  A final line break does not start an extra line.  Lines keep a
     trailing carriage return if the file has CRLF endings.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("value"),
