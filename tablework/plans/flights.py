@@ -266,16 +266,21 @@ def flight_job(lines: DataFrame, output: str, quarantine: str | None = None) ->
     month at ``output`` (replacing earlier output), optionally writes the quarantine, and
     returns the reports as lazy DataFrames over the written rows.
     """
-    classified = classify_lines(lines)
+    # Both outputs come from one parse: the classified lines are kept (memory, then
+    # disk) for the two writes and released afterwards.
+    classified = classify_lines(lines).persist()
     valid = valid_rows(classified)
     write_partitioned(valid, output, ["month"])
     if quarantine is not None:
         corrupt_lines(classified).write.mode("overwrite").parquet(quarantine)
+    classified.unpersist()
     spark = lines.sparkSession
     stored = read_flight_rows(spark, output)
     return {
         "valid": stored,
-        "corrupt": corrupt_lines(classified),
+        "corrupt": corrupt_lines(classify_lines(lines))
+        if quarantine is None
+        else spark.read.parquet(quarantine),
         "lax_delay": average_delay(stored, "LAX"),
         "top_routes": top_routes(stored),
         "monthly_top_routes": top_routes_per_period(stored),

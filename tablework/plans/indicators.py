@@ -331,10 +331,15 @@ def country_report(panel: DataFrame, codes: DataFrame, n: int = 10,
 def indicator_job(lines: DataFrame, codes: DataFrame, output: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """The whole indicator job.
 
-    Loads the downloads, writes the benchmark comparison and the top-10 growth lists under
-    ``output``, and returns the per-country report (also written).
+    Loads the downloads into ``output/panel``, writes the benchmark comparison and the
+    top-10 growth lists under ``output``, and returns the per-country report (also
+    written).
     """
-    panel = load_panel(lines, prefix)
+    spark = lines.sparkSession
+    # The panel is written once and read back, so the downloads are parsed a single time
+    # for all the tables below and their plans start from stored columns.
+    load_panel(lines, prefix).write.mode("overwrite").parquet(f"{output}/panel")
+    panel = spark.read.parquet(f"{output}/panel")
     excluded = exclude_aggregates(panel, codes)
     growth = growth_between(excluded)
     benchmark_comparison(panel).write.mode("overwrite").parquet(f"{output}/benchmark_comparison")
@@ -342,4 +347,4 @@ def indicator_job(lines: DataFrame, codes: DataFrame, output: str, prefix: str =
     top_growth(growth, "rel").write.mode("overwrite").parquet(f"{output}/top_relative_growth")
     report = country_report(panel, codes)
     report.write.mode("overwrite").parquet(f"{output}/country_report")
-    return lines.sparkSession.read.parquet(f"{output}/country_report")
+    return spark.read.parquet(f"{output}/country_report")
