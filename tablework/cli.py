@@ -6,7 +6,8 @@
     python -m tablework.cli prices     --pages PATH   --robots PATH  --output PATH
 
 Line inputs may be a Parquet table of lines (``source_file, line_no, line[, arrived_at]``)
-or a folder of raw text files.  Other inputs are Parquet tables.  The session comes from
+or a folder of raw text files.  Review and catalog inputs may be Parquet or headed CSV
+(``.csv``); the others are Parquet tables.  The session comes from
 ``spark-submit`` or the local defaults; outputs replace what the locations held.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablework.plans import flights, indicators, prices, reviews
+from tablework.sources.csv import read_table
 from tablework.sources.lines import read_lines_table
+from tablework.tables import SCHEMAS
 
 
 def _session() -> SparkSession:
@@ -60,7 +63,10 @@ def main(argv: list[str] | None = None) -> None:
             out[name].write.mode("overwrite").parquet(f"{args.output}/{name}")
     elif args.job == "reviews":
         reviews.review_job(
-            spark.read.parquet(args.catalog), spark.read.parquet(args.reviews), args.output, args.since
+            read_table(spark, args.catalog, SCHEMAS["film_catalog"]),
+            read_table(spark, args.reviews, SCHEMAS["film_reviews"]),
+            args.output,
+            args.since,
         )
     elif args.job == "indicators":
         indicators.indicator_job(

@@ -29,3 +29,13 @@ def test_text_files_as_lines(spark, tmp_path):
     (d / "flights_2024_01_a.csv").write_text("h\r\na,b\r\n\r\nc\r\n")
     rows = sorted((r.line_no, r.line) for r in read_text_lines(spark, str(d)).collect())
     assert rows == [(1, "h\r"), (2, "a,b\r"), (3, "\r"), (4, "c\r")]
+
+
+def test_catalog_from_csv(spark, tmp_path):
+    from tablework.sources.csv import read_csv_table
+
+    path = tmp_path / "catalog.csv"
+    # Made-up catalog rows, one title holding a comma and quotes.
+    path.write_text('film_id,title,release_year,genre\n1,"Wild, ""Glass""",1974,Comedy\n2,Plain,,\n')
+    rows = read_csv_table(spark, str(path), "film_id bigint, title string, release_year bigint, genre string").collect()
+    assert [(r.film_id, r.title, r.release_year) for r in rows] == [(1, 'Wild, "Glass"', 1974), (2, "Plain", None)]
