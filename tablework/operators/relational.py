@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest reference table that is shipped whole to every executor.  Sides are counted
+# Largest lookup table that is shipped whole to every executor.  Sides are counted
 # before they are broadcast; a larger side takes an ordinary shuffle join instead.
 BROADCAST_MAX_ROWS = 2_000_000
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight reports, over a view named ``flight_lines``.
+"""SQL restatements (DuckDB dialect) for the flight reports, over a view named ``flight_lines``.
 
 These statements restate each report independently of the Spark plans so tests can
 compare the two on real tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the indicator reports over ``indicator_lines``,
+"""SQL restatements (DuckDB dialect) for the indicator reports over ``indicator_lines``,
 ``aggregate_codes`` and ``indicator_meta``."""
 
 _FIELDS = r"""list_transform(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the review reports over ``film_reviews`` and ``film_catalog``."""
+"""SQL restatements (DuckDB dialect) for the review reports over ``film_reviews`` and ``film_catalog``."""
 
 _VALID_DATE = r"""CASE WHEN regexp_full_match(regexp_replace(review_date, '^\s+|\s+$', '', 'g'),
       '[0-9]{4}-[0-9]{2}-[0-9]{2}')

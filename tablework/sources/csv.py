@@ -1,4 +1,4 @@
-"""Reference tables delivered as CSV with a header line (for example the film catalog)."""
+"""Lookup tables delivered as CSV with a header line (for example the film catalog)."""
 
 from __future__ import annotations
 
