@@ -37,7 +37,8 @@ def csv_fields(line: Column) -> Column:
     doubled quote inside becomes one.  An empty line gives one empty field.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, unquote_field)
+    # Most lines hold no quote at all; only those need the per-field unquoting pass.
+    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote_field)).otherwise(raw)
 
 
 def is_int32_text(f: Column) -> Column:
