@@ -304,3 +304,12 @@ def near_duplicates(
         F.coalesce("component_id", "doc_id").alias("component_id"),
         (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """The documents of ``docs`` that ``near_duplicates`` keeps, one of each group, with all columns.
+
+    Rows without a doc_id stay, and all rows of one doc_id stay or go together.
+    """
+    gone = near_duplicates(docs, threshold, shingle_words).where("not kept").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -11,6 +11,7 @@ from tablework.llm.decontamination import with_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.minhash import near_duplicates
 from tablework.llm.packing import pack
+from tablework.llm.passages import repeated_passages
 from tablework.llm.quality import fit_quality, with_quality
 from tablework.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -69,3 +70,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack(table(spark, folder, "documents"), tokenizer_text())
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return repeated_passages(table(spark, folder, "documents"))
