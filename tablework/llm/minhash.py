@@ -1,8 +1,8 @@
 """Near-duplicate documents by compressed MinHash registers, confirmed on full shingle sets.
 
 A document's set holds the distinct runs of ``shingle_words`` words of its whole text.  Each
-of 128 registers keeps, for the smallest hash that fell into its bucket, the count of leading
-zeros and ten mantissa bits (HyperMinHash).  Groups of five registers form 25 band keys; two
+of 256 registers keeps, for the smallest hash that fell into its bucket, the count of leading
+zeros and ten mantissa bits (HyperMinHash).  25 groups of five registers form band keys; two
 documents whose sets overlap by 0.8 or more share a key with a probability above 0.9999.
 
 Documents that share keys are not paired with each other.  Equal sets are merged first.  Then
@@ -18,27 +18,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.components import components
 from tablework.llm.storage import stored
 from tablework.llm.words import SPACED, mix, ngrams_or_whole, slices, split_words
 
-REGISTERS, BAND_ROWS, MANTISSA_BITS = 128, 5, 10
-BANDS = REGISTERS // BAND_ROWS
+BUCKET_BITS, MANTISSA_BITS = 8, 10
+REGISTERS = 1 << BUCKET_BITS
+BANDS, BAND_ROWS = 25, 5
 EMPTY = np.uint16(0xFFFF)
 #: Members of one key that are compared at once.
 BLOCK = 512
 #: Standard deviations that an estimate may fall short of the threshold.
-SLACK = 5.0
+SLACK = 3.0
+#: Rounds in which documents are compared with pivots before groups are compared in blocks.
+PIVOT_ROUNDS = 3
 
 _PROBES = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1)
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 128 registers for each sorted array of distinct 64-bit hashes."""
-    edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(57)
+    """One row of 256 registers for each sorted array of distinct 64-bit hashes."""
+    edges = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
     least = np.zeros((len(sets), REGISTERS), np.uint64)
     filled = np.zeros((len(sets), REGISTERS), bool)
     for i, hashes in enumerate(sets):
@@ -47,7 +50,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
             filled[i] = np.diff(at, append=len(hashes)) > 0
             least[i] = hashes[np.minimum(at, len(hashes) - 1)]
     # the bits below the bucket number, as a float: its exponent gives the leading zeros
-    rest = ((least << np.uint64(7)) >> np.uint64(11)).astype(np.float64) + 0.5
+    rest = ((least << np.uint64(BUCKET_BITS)) >> np.uint64(11)).astype(np.float64) + 0.5
     fraction, exponent = np.frexp(rest)
     mantissa = ((fraction - 0.5) * 2 * (1 << MANTISSA_BITS)).astype(np.int64)
     out = np.where(filled, ((53 - exponent) << MANTISSA_BITS) | mantissa, EMPTY).astype(np.uint16)
@@ -127,16 +130,17 @@ def _confirm(threshold: float, shingle_words: int):
     percent = round(threshold * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot, kept = None, None
         for batch in batches:
+            sets: dict[int, np.ndarray] = {}
+            for side in (0, 1):
+                ids, one = np.unique(batch.column(side).to_numpy(), return_index=True)
+                one = one[[i not in sets for i in ids.tolist()]]
+                some = batch.take(pa.array(one))
+                sets |= zip(some.column(side).to_pylist(), shingle_sets(some.column(side + 2), shingle_words))
             linked = np.zeros(len(batch), bool)
-            ids = batch.column(0).to_pylist()
-            others = shingle_sets(batch.column(3), shingle_words)
-            for i, other in enumerate(others):
-                if ids[i] != pivot:
-                    pivot, kept = ids[i], next(shingle_sets(batch.column(2).slice(i, 1), shingle_words))
+            for i, (a, b) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 # two sorted sets without repeats: equal neighbours are the common elements
-                merged = np.sort(np.concatenate([kept, other]))
+                merged = np.sort(np.concatenate([sets[a], sets[b]]))
                 common = int((merged[1:] == merged[:-1]).sum())
                 linked[i] = 100 * common >= percent * (len(merged) - common) and common > 0
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +162,7 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare_blocks(cut: float):
+def _compare_blocks(cut: float, most: int):
     def unpack(block: pa.StructScalar) -> tuple[np.ndarray, ...]:
         rows = block.values
         marks = np.frombuffer(b"".join(rows.field("marks").to_pylist()), np.uint16)
@@ -170,21 +174,29 @@ def _compare_blocks(cut: float):
             for left, right in zip(batch.column(0), batch.column(1)):
                 ids_a, groups_a, sizes_a, marks_a = unpack(left)
                 ids_b, groups_b, sizes_b, marks_b = unpack(right)
-                found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+                found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)]
                 for i in range(len(ids_a)):
                     near = estimate(marks_a[i], marks_b, sizes_a[i], sizes_b)
                     at = np.flatnonzero((near >= cut) & (groups_b != groups_a[i]))
-                    found.append((np.full(len(at), ids_a[i]), ids_b[at], near[at]))
+                    # by group, the most alike first, and each one's place within its group
+                    at = at[np.lexsort((ids_b[at], -near[at], groups_b[at]))]
+                    place = np.arange(len(at)) - np.searchsorted(groups_b[at], groups_b[at])
+                    more = np.isin(groups_b[at], groups_b[at[place == most]])
+                    at, more = at[place < most], more[place < most]
+                    found.append((np.full(len(at), ids_a[i]), ids_b[at], more))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "similarity"]
+                    [pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "more"]
                 )
     return run
 
 
-def _between_groups(shared: DataFrame, marks: DataFrame, groups: DataFrame, cut: float) -> DataFrame:
-    """Pairs (a, b, similarity) that share a key, lie in different groups and may be linked.
+def _between_groups(
+    shared: DataFrame, marks: DataFrame, groups: DataFrame, cut: float, most: int
+) -> DataFrame:
+    """Pairs (a, b, more) that share a key, lie in different groups and may be linked.
 
-    In each key the members of its largest group are never compared with each other.
+    In each key the members of its largest group are never compared with each other.  A block
+    gives a document's ``most`` likeliest partners in each other group; more tells that it has others.
     """
     members = shared.join(groups, shared.id == groups.node, "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")
@@ -206,9 +218,9 @@ def _between_groups(shared: DataFrame, marks: DataFrame, groups: DataFrame, cut:
     blocks = stored(blocks, "blocks")
     left = blocks.where("not in_main").select("key", F.col("block").alias("block_a"), F.col("rows").alias("a"))
     pairs = left.join(blocks, "key").where("in_main or block >= block_a").select("a", F.col("rows").alias("b"))
-    found = pairs.mapInArrow(_compare_blocks(cut), "a bigint, b bigint, similarity double")
+    found = pairs.mapInArrow(_compare_blocks(cut, most), "a bigint, b bigint, more boolean")
     return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.max("similarity").alias("similarity")
+        F.max("more").alias("more")
     )
 
 
@@ -243,21 +255,11 @@ def near_duplicates(
         lambda batches: _bands(b.select(["id", "marks"]) for b in batches), "key bigint, id bigint"
     )
     banded = stored(banded, "bands")
-    pivots = banded.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("id"), F.col("id").alias("id"))).alias("p"), F.count("*").alias("n")
-    ).where("n > 1").select("key", F.col("p.id").alias("pivot"))
-    shared = stored(banded.join(pivots, "key"), "shared")
+    several = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = stored(banded.join(several, "key"), "shared")
     cut = cutoff(threshold)
 
-    star = shared.where("id <> pivot").select("pivot", "id").distinct()
     m = marks.select("id", "marks", "n_shingles")
-    near = (
-        star.join(m, "id")
-        .join(m.toDF("pivot", "pivot_marks", "pivot_size"), "pivot")
-        .select("pivot", "id", "pivot_marks", "marks", "pivot_size", "n_shingles")
-        .mapInArrow(_estimated, "a bigint, b bigint, similarity double")
-        .where(F.col("similarity") >= cut)
-    )
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -274,27 +276,40 @@ def near_duplicates(
         )
         return stored(checked.where("linked").select("a", "b"), "confirmed")
 
-    # first each document with the pivot most like it, then all that are still apart
-    links = confirmed(near.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a")))
-    groups = components(links)
-    left = stored(_between_groups(shared.select("key", "id"), marks, groups, cut), "open")
-    most = 4
-    while not left.isEmpty():
-        from_each = left.withColumn("end", F.explode(F.array("a", "b")))
-        order = Window.partitionBy("end").orderBy(F.desc("similarity"), "a", "b")
-        best = from_each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-        best = best.select("a", "b").distinct()
-        best = stored(best, "best")
-        found = confirmed(best)
-        links = links.union(found)
-        groups = components(links)
-        apart = left.join(best, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            apart = apart.join(groups.toDF(end, f"group_{end}"), end, "left")
-        left = stored(
-            apart.where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b", "similarity"), "open"
+    # each document with the pivot most like it, in a few rounds with other pivots
+    links = groups = None
+    for turn in range(PIVOT_ROUNDS):
+        members = shared
+        if groups is not None:
+            members = shared.join(groups, shared.id == groups.node, "left")
+        members = members.select("key", "id", F.coalesce("component", "id").alias("of") if groups is not None else F.col("id").alias("of"))
+        pivots = members.groupBy("key").agg(
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("pivot"), F.col("of").alias("pivot_of"))).alias("p")
+        ).select("key", "p.pivot", "p.pivot_of")
+        star = members.join(pivots, "key").where("of <> pivot_of").select("pivot", "id").distinct()
+        near = (
+            star.join(m, "id")
+            .join(m.toDF("pivot", "pivot_marks", "pivot_size"), "pivot")
+            .select("pivot", "id", "pivot_marks", "marks", "pivot_size", "n_shingles")
+            .mapInArrow(_estimated, "a bigint, b bigint, similarity double")
+            .where(F.col("similarity") >= cut)
         )
-        most *= 8
+        found = confirmed(near.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a")))
+        links = found if links is None else links.union(found)
+        groups = components(links)
+    # then what may link the groups that are left, until all of it has been looked at
+    most, tested = 4, None
+    while True:
+        left = stored(_between_groups(shared, marks, groups, cut, most), "open")
+        new = left if tested is None else left.join(tested, ["a", "b"], "left_anti")
+        found = confirmed(new)
+        tested = left.select("a", "b") if tested is None else tested.union(left.select("a", "b"))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
+        elif left.where("more").isEmpty():
+            break
+        most *= 32
     # equal sets follow the document that stood for them
     of_set = marks.join(groups, marks.id == groups.node, "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id")
