@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tablework.llm.decontamination import with_leaks
 from tablework.llm.labelled import fold
+from tablework.llm.language_model import fit_language_model, with_log_probability
 from tablework.llm.minhash import near_duplicates
 from tablework.llm.packing import pack
 from tablework.llm.passages import repeated_passages
 from tablework.llm.quality import fit_quality, with_quality
 from tablework.llm.toxicity import fit_toxicity, with_toxicity
+from tablework.llm.vectors import linked_vectors
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -75,3 +77,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near-duplicates and its group."""
+    return linked_vectors(table(spark, folder, "embeddings"))
+
+
+def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, learnt from the texts outside the held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
+    model, counts = fit_language_model(docs.where(~held_out))
+    scored = with_log_probability(docs, model, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
