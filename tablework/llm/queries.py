@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablework.llm.decontamination import with_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
+from tablework.llm.licenses import license_notices
 from tablework.llm.minhash import near_duplicates
 from tablework.llm.packing import pack
 from tablework.llm.passages import repeated_passages
@@ -91,3 +92,8 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = fit_language_model(docs.where(~held_out))
     scored = with_log_probability(docs, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that documents hold, with their places."""
+    return license_notices(table(spark, folder, "documents"))
