@@ -71,12 +71,23 @@ class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
+        self.node: list[str] = []
         self.elements: list[_Element] = []
         self.metas: list[dict] = []
         self.open: list[_Element] = []
         self.raw_depth = 0
 
+    def end_text(self, *_):
+        """A text node ends at the next tag or comment, however many parts it came in."""
+        s = "".join(self.node).strip()
+        self.node = []
+        if s:
+            self.texts.append(s)
+
+    handle_comment = handle_decl = handle_pi = end_text
+
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         values = {}
         for key, value in attrs:
             values[key] = value
@@ -96,6 +107,7 @@ class _PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        self.end_text()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag == tag:
                 for el in self.open[i:]:
@@ -106,14 +118,12 @@ class _PageReader(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if self.raw_depth:
-            return
-        s = data.strip()
-        if s:
-            self.texts.append(s)
+        if not self.raw_depth:
+            self.node.append(data)
 
     def finish(self):
         self.close()
+        self.end_text()
         for el in self.open:
             el.end = len(self.texts)
         self.open = []

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 # One CSV field after a separating comma: either a double-quoted field (a doubled quote
 # inside stands for one quote) that ends at the next comma or the end of the line, or any
 # run of non-comma characters.  The line is prefixed with a comma so that every match
-# starts with one and no match is ever empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_INT_TEXT = r"^-?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# starts with one and no match is ever empty.  Nothing is tried twice, so a field may be of
+# any length.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"\z'
+_INT_TEXT = r"^-?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def drop_trailing_cr(c: Column) -> Column:
@@ -27,7 +28,7 @@ def drop_trailing_cr(c: Column) -> Column:
 def unquote_field(f: Column) -> Column:
     """Remove enclosing double quotes from one CSV field and collapse doubled quotes."""
     inner = f.substr(F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(f.startswith('"') & f.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def csv_fields(line: Column) -> Column:
@@ -37,8 +38,7 @@ def csv_fields(line: Column) -> Column:
     doubled quote inside becomes one.  An empty line gives one empty field.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    # Most lines hold no quote at all; only those need the per-field unquoting pass.
-    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote_field)).otherwise(raw)
+    return F.transform(raw, unquote_field)
 
 
 def is_int32_text(f: Column) -> Column:
@@ -95,7 +95,7 @@ def round_half_away(total: Column, count: Column, scale: int = 0, places: int =
     that lies exactly on a half is always rounded away from zero.
     """
     unit = 10 ** scale
-    scaled = (total * F.lit(unit)).try_cast("decimal(38,0)")
+    scaled = (total * F.lit(unit)).cast("decimal(38,0)")
     num = F.abs(scaled) * F.lit(2 * 10 ** places) + count * F.lit(unit)
     den = count * F.lit(2 * unit)
     num = num.cast("decimal(38,0)")

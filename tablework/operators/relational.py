@@ -1,4 +1,4 @@
-"""Generic relational operators: top-k, per-group top-n, ranking, keep-best, exclusion."""
+"""Generic relational operators: top-k, per-group top-n, keep-best, exclusion."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table that is shipped whole to every executor.  Sides are counted
-# before they are broadcast; a larger side takes an ordinary shuffle join instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """At most ``k`` rows in ``order`` (planned as a take-ordered, no full sort)."""
@@ -29,21 +25,6 @@ def top_n_per_group(
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
 
 
-def rank_by(
-    df: DataFrame, order: Sequence[Column], group: Sequence[str] = (), name: str = "rank"
-) -> DataFrame:
-    """Competition rank (1, 2, 2, 4) within each group."""
-    w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
-    return df.withColumn(name, F.rank().over(w))
-
-
-def top_with_ties(
-    df: DataFrame, order: Sequence[Column], k: int, group: Sequence[str] = (), name: str = "rank"
-) -> DataFrame:
-    """Rows ranked ``k`` or better, so ties at the cut are all kept."""
-    return rank_by(df, order, group, name).filter(F.col(name) <= k)
-
-
 def keep_best(df: DataFrame, keys: Sequence[str], best: Column, name: str) -> DataFrame:
     """One row per key holding the largest ``best`` value (NULL only if all are NULL).
 
@@ -52,22 +33,11 @@ def keep_best(df: DataFrame, keys: Sequence[str], best: Column, name: str) -> Da
     return df.groupBy(*keys).agg(F.max(best).alias(name))
 
 
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The row count is checked first; above the bound the frame is returned unmarked and
-    the planner picks a shuffle join (adaptive execution splits skewed partitions).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def exclude_keys(df: DataFrame, col: str, keys: DataFrame, key_col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` equals no value of ``keys[key_col]``.
 
     An anti join, so a NULL in ``col`` is kept (``NOT IN`` would drop it) and repeated
-    keys change nothing.
+    keys change nothing.  Adaptive execution broadcasts the keys when their measured size allows.
     """
     k = keys.select(F.col(key_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
-    return df.join(bounded(k), df[col] == F.col("_key"), "left_anti")
+    return df.join(k, df[col] == F.col("_key"), "left_anti")

@@ -68,12 +68,14 @@ def _layout(headers: DataFrame) -> DataFrame:
     def first_pos(name: str) -> Column:
         return F.min(F.when(F.col("column_name") == name, F.col("position"))).alias(f"p_{name}")
 
-    year = F.struct(F.col("position").alias("pos"), F.col("raw_name").cast("int").alias("year"))
+    year = F.struct(F.col("position").alias("pos"), F.col("raw_name").try_cast("int").alias("year"))
+    # digits beyond a 32-bit integer are no year, and their column gives no rows
+    is_year = F.col("raw_name").rlike(r"^[0-9]+\z") & F.col("raw_name").try_cast("int").isNotNull()
     return headers.groupBy("source_file").agg(
         first_pos("country"),
         first_pos("country_code"),
         first_pos("indicator_code"),
-        F.collect_list(F.when(F.col("raw_name").rlike("^[0-9]+$"), year)).alias("years"),
+        F.collect_list(F.when(is_year, year)).alias("years"),
     )
 
 

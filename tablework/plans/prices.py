@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablework.functions.html_candidates import price_candidates
 from tablework.functions.text import clean_price, strip_space, usd_label
-from tablework.operators.relational import bounded
 
 # The browser agent the job identifies as.
 USER_AGENT = (
@@ -41,7 +40,8 @@ def url_host(url: Column) -> Column:
 
 def _decoded(c: Column) -> Column:
     """Percent-escapes decoded ('+' stays '+'; malformed escapes are kept as written)."""
-    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    whole = F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(F.replace(whole, F.lit("+"), F.lit("%2B"))), c)
 
 
 def url_target(url: Column) -> Column:
@@ -56,16 +56,15 @@ def url_target(url: Column) -> Column:
 # ---------------------------------------------------------------- robots.txt
 
 
-def robots_rules(robots: DataFrame) -> DataFrame:
-    """Each host's robots.txt as ordered groups of rules.
+def _rule_lines(robots: DataFrame) -> DataFrame:
+    """Each host's robots.txt as the rule lines of its groups.
 
-    ``host, group_no, agents, rule_no, allow, path``.  Bodies of fetches with status 400
+    ``host, group_no, agents, pos, kind, value``.  Bodies of fetches with status 400
     or above are not parsed.  Lines split at CR, LF or CRLF; an empty line ends the
     current group; text from '#' is a comment; field names are case-insensitive.
     Consecutive User-agent lines open one group, a User-agent line after rules opens a new
-    one; Allow and Disallow are rules, Crawl-delay and Request-rate count as rule lines
-    without a row.  A group ended before any rule line is dropped, as are rules outside
-    any group.  An empty Disallow allows everything.
+    one; Allow, Disallow, Crawl-delay and Request-rate are rule lines.  A group ended before
+    any rule line is dropped, as are rule lines outside any group.
     """
     lines = robots.filter(F.col("status") < 400).select(
         "host", F.posexplode(F.split(F.col("body"), r"\r\n|\r|\n")).alias("pos", "raw")
@@ -105,15 +104,28 @@ def robots_rules(robots: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_a"))
         .select("host", "group_seq", F.col("_a.value").alias("agents"))
     )
-    rules = rule_lines.filter(F.col("kind") != "delay").withColumn(
-        "rule_no",
-        F.row_number().over(Window.partitionBy("host", "group_seq").orderBy("pos")).cast("int"),
-    )
-    allow = (F.col("kind") == "allow") | (F.col("value") == "")
     return (
-        rules.join(kept, ["host", "group_seq"])
+        rule_lines.join(kept, ["host", "group_seq"])
         .join(agents, ["host", "group_seq"])
-        .select("host", "group_no", "agents", "rule_no", allow.alias("allow"), F.col("value").alias("path"))
+        .select("host", "group_no", "agents", "pos", "kind", "value")
+    )
+
+
+def robots_rules(robots: DataFrame) -> DataFrame:
+    """Each host's robots.txt as ordered groups of rules.
+
+    ``host, group_no, agents, rule_no, allow, path``, from the allow and disallow lines of
+    :func:`_rule_lines`.  An empty Disallow allows everything.
+    """
+    return _rules(_rule_lines(robots))
+
+
+def _rules(rule_lines: DataFrame) -> DataFrame:
+    by_place = Window.partitionBy("host", "group_no").orderBy("pos")
+    allow = (F.col("kind") == "allow") | (F.col("value") == "")
+    return rule_lines.filter(F.col("kind") != "delay").select(
+        "host", "group_no", "agents", F.row_number().over(by_place).cast("int").alias("rule_no"),
+        allow.alias("allow"), F.col("value").alias("path"),
     )
 
 
@@ -124,8 +136,10 @@ def host_policies(robots: DataFrame, agent: str = USER_AGENT) -> DataFrame:
     agent's token, else the first '*' group.  ``rules`` is NULL when no group applies.
     """
     token = agent_token(agent)
-    rules = robots_rules(robots)
-    groups = rules.select("host", "group_no", "agents").distinct()
+    rule_lines = _rule_lines(robots)
+    rules = _rules(rule_lines)
+    # a group may apply though it holds no rule for paths
+    groups = rule_lines.select("host", "group_no", "agents").distinct()
     star = F.array_contains("agents", "*")
     named = F.exists("agents", lambda a: F.instr(F.lit(token), F.lower(a)) > 0)
     chosen = groups.groupBy("host").agg(
@@ -154,7 +168,7 @@ def robots_verdicts(pages: DataFrame, robots: DataFrame, agent: str = USER_AGENT
     allowed.  Otherwise the first rule of the chosen group whose prefix starts the URL
     path (and query) decides; no group or no matching rule: allowed.
     """
-    policies = bounded(host_policies(robots, agent)).select(
+    policies = host_policies(robots, agent).select(
         F.col("host").alias("_host"), F.col("status").alias("_rstatus"), "rules"
     )
     joined = pages.join(policies, url_host(F.col("url")) == F.col("_host"), "left")

@@ -20,7 +20,7 @@ from tablework.sources.parquet import write_partitioned
 REVIEW_KEY = ["film_id", "critic", "review_date"]
 CUTOFF = "2019-01-01"
 # Scores are summed as decimals with this many places, so the mean is exact.
-SCORE_SCALE = 6
+SCORE_SCALE = 12
 
 
 def with_valid_date(reviews: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("value"),
     )
-    body = F.regexp_replace("value", r"\n$", "")
+    body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
         "source_file",
         "arrived_at",
@@ -37,11 +37,16 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
 
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """A lines table stored as Parquet, or raw text files when ``path`` holds no Parquet."""
-    try:
-        return spark.read.parquet(path).select("source_file", "line_no", "line", "arrived_at")
-    except Exception:
+    """A lines table stored as Parquet (a ``path`` ending in .parquet), else raw text files.
+
+    A table without ``arrived_at`` gets it as NULL.
+    """
+    if not path.rstrip("/").endswith(".parquet"):
         return read_text_lines(spark, path)
+    lines = spark.read.parquet(path)
+    if "arrived_at" not in lines.columns:
+        lines = lines.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
+    return lines.select("source_file", "line_no", "line", "arrived_at")
 
 
 def find_files(

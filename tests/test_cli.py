@@ -29,6 +29,17 @@ def test_text_files_as_lines(spark, tmp_path):
     (d / "flights_2024_01_a.csv").write_text("h\r\na,b\r\n\r\nc\r\n")
     rows = sorted((r.line_no, r.line) for r in read_text_lines(spark, str(d)).collect())
     assert rows == [(1, "h\r"), (2, "a,b\r"), (3, "\r"), (4, "c\r")]
+    # an empty last line stays a line
+    (d / "flights_2024_01_a.csv").write_text("h\nx\n\n")
+    rows = sorted((r.line_no, r.line) for r in read_text_lines(spark, str(d)).collect())
+    assert rows == [(1, "h"), (2, "x"), (3, "")]
+
+
+def test_indicators_command(spark, sf0001, tmp_path):
+    out = str(tmp_path / "indicators")
+    cli.main(["indicators", "--lines", os.path.join(sf0001, "indicator_lines.parquet"),
+              "--codes", os.path.join(sf0001, "aggregate_codes.parquet"), "--output", out])
+    assert os.listdir(out)
 
 
 def test_catalog_from_csv(spark, tmp_path):

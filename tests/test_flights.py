@@ -26,43 +26,53 @@ def lines_df(spark, files):
 
 HEADER = "year,month,day,origin,dest,dep_delay,arr_delay,cancelled"
 
-# The two small monthly files of the original job: 8 valid rows and one junk line.
+# Made-up flights between made-up airports: 7 valid rows and two malformed lines.
 SMALL = {
-    "flights_2024_01_a.csv": [
+    "flights_2031_05_a.csv": [
         HEADER,
-        "2024,1,1,MIA,LAX,5,10,0",
-        "2024,1,1,JFK,LAX,0,-5,0",
-        "2024,1,2,DFW,ORD,45,50,0",
-        "2024,1,2,LAX,JFK,0,0,0",
-        "2024,1,3,MIA,ORD,100,115,0",
+        "2031,5,9,QAA,QBB,3,12,0",
+        "2031,5,9,QAA,QBB,1,7,0",
+        "2031,5,11,QCC,QAA,,,1",
+        "only two fields,9",
     ],
-    "flights_2024_02_a.csv": [
+    "flights_2031_06_a.csv": [
         HEADER,
-        "2024,2,1,LAX,MIA,-5,-10,0",
-        "garbage,line,here",
-        "2024,2,2,JFK,LAX,20,25,0",
-        "2024,2,3,ORD,DFW,,,1",
+        "2031,6,1,QAA,QBB,8,-4,0",
+        "2031,6,2,QBB,QCC,60,71,0",
+        "2031,6,30,QBB,QCC,2,0,0",
+        "2031,June,3,QBB,QCC,2,0,0",
+        "2031,6,30,QDD,QBB,0,33,0",
     ],
 }
 
 
 def test_small_files_reports(spark):
     valid, corrupt = fl.parse_flights(lines_df(spark, SMALL))
-    assert valid.count() == 8
-    assert [r.raw_line for r in corrupt.collect()] == ["garbage,line,here"]
-    assert fl.average_delay(valid, "LAX").collect()[0].avg_arr_delay == 10.0
-    top = fl.top_routes(valid).collect()
-    assert len(top) == 7
-    assert (top[0].origin, top[0].dest, top[0].n_flights, top[0].avg_arr_delay) == ("JFK", "LAX", 2, 10.0)
-    ord_dfw = [r for r in top if r.origin == "ORD"][0]
-    assert ord_dfw.avg_arr_delay is None
+    assert valid.count() == 7
+    assert {r.raw_line for r in corrupt.collect()} == {"only two fields,9", "2031,June,3,QBB,QCC,2,0,0"}
+    # (12 + 7 - 4 + 33) / 4
+    assert fl.average_delay(valid, "QBB").collect()[0].avg_arr_delay == 12.0
+    top = [(r.origin, r.dest, r.n_flights, r.avg_arr_delay) for r in fl.top_routes(valid).collect()]
+    assert top == [
+        ("QAA", "QBB", 3, 5.0), ("QBB", "QCC", 2, 35.5), ("QCC", "QAA", 1, None), ("QDD", "QBB", 1, 33.0),
+    ]
     monthly = fl.top_routes_per_period(valid).orderBy("month", "rank").collect()
     assert [(r.month, r.origin, r.dest) for r in monthly] == [
-        (1, "DFW", "ORD"), (1, "JFK", "LAX"), (1, "LAX", "JFK"),
-        (2, "JFK", "LAX"), (2, "LAX", "MIA"), (2, "ORD", "DFW"),
+        (5, "QAA", "QBB"), (5, "QCC", "QAA"),
+        (6, "QBB", "QCC"), (6, "QAA", "QBB"), (6, "QDD", "QBB"),
     ]
 
 
+def test_long_quoted_field_and_inner_carriage_return(spark):
+    # made-up lines: a quoted field of a million characters, and one with many doubled quotes
+    long = "x" * 1_000_000
+    lines = [HEADER, f'2031,5,1,"{long}",QBB,1,2,0', '2031,5,1,"' + '""' * 9000 + '",QBB,1,2,0', "2031,5,1,QAA,QBB,1,0\r,0"]
+    got = {r.line_no: r for r in fl.classify_lines(lines_df(spark, {"flights_2031_05_b.csv": lines})).collect()}
+    assert got[2].kind == "valid" and got[2].origin == long
+    assert got[3].kind == "valid" and got[3].origin == '"' * 9000
+    assert got[4].kind == "corrupt"
+
+
 # Made-up lines covering each malformed case and the edge cases that stay valid.
 ODD = {
     "flights_2024_03_x.csv": [
@@ -166,6 +176,6 @@ def test_partitioned_write_replaces(spark, tmp_path):
     write_partitioned(valid, out, ["month"])
     write_partitioned(valid, out, ["month"])
     counts = {r.month: r.n_rows for r in partition_counts(spark, out, "month", "int").collect()}
-    assert counts == {1: 5, 2: 3}
-    back = spark.read.parquet(out).filter(F.col("month") == 2)
+    assert counts == {5: 3, 6: 4}
+    back = spark.read.parquet(out).filter(F.col("month") == 6)
     assert "PartitionFilters: [isnotnull(month" in back._jdf.queryExecution().executedPlan().toString()

@@ -15,33 +15,31 @@ R0 = dt.datetime(2023, 1, 1)
 REVIEW_SCHEMA = "film_id bigint, critic string, score double, review_date string, received_at timestamp_ntz"
 CATALOG_SCHEMA = "film_id bigint, title string, release_year bigint, genre string"
 
+# Made-up films and reviews.
 CATALOG = [
-    (1, "Inception", 2010, "Sci-Fi"),
-    (2, "Interstellar", 2014, "Sci-Fi"),
-    (3, "The Dark Knight", 2008, "Action"),
-    (4, "The Matrix", 1999, "Sci-Fi"),
+    (31, "The Lantern Keeper", 2021, "Drama"),
+    (32, "Salt Roads", 2017, "Western"),
+    (33, "Orbit of Moths", 1988, "Animation"),
 ]
 REVIEWS = [
-    (1, "A", 4.5, "2020-05-12", R0),
-    (1, "A", 5.0, "2020-05-12", R0),
-    (1, "B", 4.0, "2018-11-01", R0),
-    (2, "A", 4.8, "2021-06-15", R0),
-    (2, "C", 3.5, "2022-01-20", R0),
-    (3, "B", 5.0, "2019-07-10", R0),
-    (4, "C", 2.0, "2020-08-05", R0),
-    (4, "C", 4.2, "2020-08-05", R0),
+    (31, "ines", 2.5, "2022-02-02", R0),
+    (31, "ines", 1.0, "2022-02-02", R0),
+    (31, "tomas", 3.0, "2023-09-14", R0),
+    (32, "ines", 4.5, "2018-12-31", R0),   # before the cut-off
+    (33, "tomas", 3.5, "2019-01-01", R0),
+    (33, "tomas", 4.0, "2019-01-02", R0),
+    (33, "ola", 1.4, "2020-06-30", R0),
 ]
 
 
-def test_original_example(spark):
+def test_small_catalog(spark):
     cat = spark.createDataFrame(CATALOG, CATALOG_SCHEMA)
     rev = spark.createDataFrame(REVIEWS, REVIEW_SCHEMA)
-    got = {r.title: r for r in rv.integrate(cat, rev).collect()}
-    assert set(got) == {"Inception", "Interstellar", "The Dark Knight", "The Matrix"}
-    assert got["Interstellar"].avg_score == 4.15 and got["Interstellar"].n_reviews == 2
-    assert got["Interstellar"].last_review_date == dt.date(2022, 1, 20)
-    assert got["Inception"].avg_score == 5.0
-    assert got["The Matrix"].avg_score == 4.2
+    got = {r.title: (r.avg_score, r.n_reviews, r.last_review_date) for r in rv.integrate(cat, rev).collect()}
+    assert got == {
+        "The Lantern Keeper": (2.75, 2, dt.date(2023, 9, 14)),
+        "Orbit of Moths": (2.97, 3, dt.date(2020, 6, 30)),
+    }
 
 
 # Made-up reviews covering the date and score edge cases.
