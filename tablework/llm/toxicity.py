@@ -11,8 +11,9 @@ logistic curve, fitted on labelled texts that the models have not seen, gives th
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -21,38 +22,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.llm.labelled import labelled_sample, logistic, logistic_fit
-from tablework.llm.words import ALPHANUMERIC, LOWER, mix, slices, split_words
+from tablework.llm.words import ALPHANUMERIC, LOWER, Texts, Words, mix, slices, split_words
 
 ORDER, SHARED_ORDERS, DISCOUNT = 8, 2, 1.0
 #: Log-likelihood ratios of a word up to this say nothing about a text.
 CLEAR = 3.0
 #: Labelled documents that are used, at most (about); a fifth of them serves for calibration.
-SAMPLE = 12_000
-OPENING, CLOSING = np.uint64(256), np.uint64(257)
+SAMPLE = 8_000
+#: Words whose ratios a worker remembers.
+REMEMBERED = 2_000_000
+OPENING, CLOSING = 256, 257
 
 
-def _runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word as an opening mark, its bytes in lower case and a closing mark.
 
-    Returns every symbol's word and whether it is predicted (the opening is not), and for
-    n = 0 to ORDER the hash of the n symbols that end with it, with openings before the first.
+    Returns every symbol, its word and its place in the word.
     """
     sizes = ends - starts + 2
     first = np.cumsum(sizes) - sizes
-    word = np.repeat(np.arange(len(starts)), sizes)
-    place = np.arange(int(sizes.sum())) - first[word]
-    symbols = np.full(len(word), OPENING)
+    word = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
+    place = (np.arange(int(sizes.sum())) - first[word]).astype(np.int32)
+    symbols = np.full(len(word), OPENING, np.uint16)
     inner = (place > 0) & (place < sizes[word] - 1)
     symbols[inner] = LOWER[data[(starts[word] + place - 1)[inner]]]
     symbols[first + sizes - 1] = CLOSING
-    key = np.zeros(len(word), np.uint64)
-    runs = [key]
+    return symbols, word, place
+
+
+def _runs(symbols: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
+    """For n = 0 to ORDER the hash of the n symbols that end with each, with openings before the first."""
+    key = np.zeros(len(symbols), np.uint64)
+    yield key
     for back in range(ORDER):
-        symbol = np.full(len(word), OPENING)
-        symbol[back:] = np.where(place[back:] >= back, symbols[: len(word) - back], OPENING)
+        symbol = np.full(len(symbols), OPENING, np.uint64)
+        symbol[back:] = np.where(place[back:] >= back, symbols[: len(symbols) - back], OPENING)
         key = mix(key + (symbol + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-        runs.append(key)
-    return word, place > 0, runs
+        yield key
 
 
 @dataclass
@@ -62,54 +68,76 @@ class SpellingModels:
 
     runs: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
+    known: np.ndarray = field(default_factory=lambda: np.zeros(1, np.uint64))
+    known_ratios: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
     @classmethod
     def fit(cls, words: pa.Array, counts: np.ndarray) -> SpellingModels:
         """From distinct words and their counts in ordinary and in toxic texts (two columns)."""
         part = next(slices(words, max_bytes=1 << 40))
-        _, predicted, hashes = _runs(part.data, part.offsets[:-1], part.offsets[1:])
-        at = np.flatnonzero(predicted)
-        sizes = np.diff(part.offsets) + 1
-        weights = np.repeat(counts, sizes, axis=0).astype(np.float64)
+        symbols, word, place = _symbols(part.data, part.offsets[:-1], part.offsets[1:])
+        at = np.flatnonzero(place > 0)
+        weights = counts[word[at]].astype(np.float32)
         both = weights.sum(axis=1)
         runs, contexts = [], []
+        hashes = _runs(symbols, place)
+        shorter, own_run, longer_run = next(hashes), next(hashes), next(hashes)
         for n in range(1, ORDER + 1):
             values = []
             for weight in (both, both) if n <= SHARED_ORDERS else (weights[:, 0], weights[:, 1]):
                 own = at[weight > 0]
                 if n == ORDER:
-                    keys, one, back = np.unique(hashes[n][own], return_index=True, return_inverse=True)
+                    keys, one, back = np.unique(own_run[own], return_index=True, return_inverse=True)
                     seen = np.bincount(back, weight[weight > 0], len(keys))
                 else:
                     # distinct longer runs that end with this one
-                    _, longer = np.unique(hashes[n + 1][own], return_index=True)
+                    _, longer = np.unique(longer_run[own], return_index=True)
                     own = own[longer]
-                    keys, one, seen = np.unique(hashes[n][own], return_index=True, return_counts=True)
-                context, back = np.unique(hashes[n - 1][own[one] - 1], return_inverse=True)
+                    keys, one, seen = np.unique(own_run[own], return_index=True, return_counts=True)
+                context, back = np.unique(shorter[own[one] - 1], return_inverse=True)
                 total = np.bincount(back, seen, len(context))
                 left = DISCOUNT * np.bincount(back, np.minimum(seen, 1), len(context)) / np.maximum(total, 1)
                 values.append((keys, np.maximum(seen - DISCOUNT, 0) / total[back], context, left))
-            runs.append(_joined(values[0][:2], values[1][:2], 0.0))
+            keys, added = _joined(values[0][:2], values[1][:2], 0.0)
+            some = added.any(axis=1)
+            runs.append((keys[some], added[some]))
             contexts.append(_joined(values[0][2:], values[1][2:], 1.0))
+            shorter, own_run, longer_run = own_run, longer_run, next(hashes, longer_run)
         return cls(runs, contexts)
 
     def ratios(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each word, its log-likelihood among toxic texts less that among ordinary ones."""
         if not len(starts):
             return np.zeros(0)
-        word, predicted, hashes = _runs(data, starts, ends)
-        at = np.flatnonzero(predicted)
+        symbols, word, place = _symbols(data, starts, ends)
+        at = np.flatnonzero(place > 0)
+        hashes = _runs(symbols, place)
+        shorter = next(hashes)
         chance = np.full((len(at), 2), 1 / 258, np.float32)
         open_ = np.arange(len(at))
-        for n in range(1, ORDER + 1):
-            found, left = _looked_up(self.contexts[n - 1], hashes[n - 1][at[open_] - 1], 1.0)
+        for run, context, own in zip(self.runs, self.contexts, hashes):
+            found, left = _looked_up(context, shorter[at[open_] - 1], 1.0)
             # where a context is unknown, so are all longer ones
             open_, left = open_[found], left[found]
-            _, added = _looked_up(self.runs[n - 1], hashes[n][at[open_]], 0.0)
-            chance[open_] = added + left * chance[open_]
+            chance[open_] = _looked_up(run, own[at[open_]], 0.0)[1] + left * chance[open_]
+            shorter = own
         ratio = np.log(chance[:, 1]) - np.log(chance[:, 0])
         return np.bincount(word[at], ratio, len(starts))
 
+    def remembered(self, texts: Texts, words: Words) -> np.ndarray:
+        """``ratios`` of all words of some texts; each word is worked out once, not each time."""
+        keys, one, back = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != keys)
+        if len(new):
+            if len(self.known) > REMEMBERED:
+                self.known, self.known_ratios = self.known[:1], self.known_ratios[:1]
+                return self.remembered(texts, words)
+            ratio = self.ratios(texts.data, words.starts[one[new]], words.ends[one[new]])
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.known_ratios = np.insert(self.known_ratios, at[new], ratio)
+        return self.known_ratios[np.searchsorted(self.known, keys)][back]
+
 
 def _joined(one: tuple, two: tuple, absent: float) -> tuple[np.ndarray, np.ndarray]:
     keys = np.union1d(one[0], two[0])
@@ -131,8 +159,7 @@ def text_values(models: SpellingModels, column: pa.Array) -> np.ndarray:
     out = []
     for texts in slices(column):
         words = split_words(texts, ALPHANUMERIC)
-        _, one, back = np.unique(words.hashes, return_index=True, return_inverse=True)
-        ratio = models.ratios(texts.data, words.starts[one], words.ends[one])[back]
+        ratio = models.remembered(texts, words)
         total = np.concatenate([[0.0], np.cumsum(np.where(ratio > CLEAR, ratio, 0))])
         out.append(np.diff(total[words.first]) / np.sqrt(np.maximum(words.counts, 1)))
     return np.concatenate(out) if out else np.zeros(0)
@@ -155,6 +182,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both models from the counts of the sample's words, if there are words of both classes."""
+    counted = pa.Table.from_batches(batches, pa.schema(
+        [("word", pa.string()), ("ordinary", pa.int64()), ("toxic", pa.int64())]
+    ))
+    counts = np.stack([counted["ordinary"].to_numpy(), counted["toxic"].to_numpy()], axis=1)
+    if len(counts) and (counts.sum(axis=0) > 0).all():
+        models = SpellingModels.fit(counted["word"].combine_chunks(), counts)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(models)], pa.binary())], ["models"])
+
+
 @dataclass
 class ToxicityModel:
     models: SpellingModels | None
@@ -177,12 +215,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Toxi
         sample.where("part < 8").select("text", "label")
         .mapInArrow(_count_words, "word string, ordinary bigint, toxic bigint")
         .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .toArrow()
     )
-    counts = np.stack([counted["ordinary"].to_numpy(), counted["toxic"].to_numpy()], axis=1)
-    models = None
-    if len(counts) and (counts.sum(axis=0) > 0).all():
-        models = SpellingModels.fit(counted["word"].combine_chunks(), counts)
+    fitted = counted.coalesce(1).mapInArrow(_fitted, "models binary").first()
+    models = pickle.loads(fitted.models) if fitted else None
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
