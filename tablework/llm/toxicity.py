@@ -56,7 +56,7 @@ def _runs(symbols: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
     yield key
     for back in range(ORDER):
         symbol = np.full(len(symbols), OPENING, np.uint64)
-        symbol[back:] = np.where(place[back:] >= back, symbols[: len(symbols) - back], OPENING)
+        symbol[back:] = np.where(place[back:] >= back, symbols[: max(len(symbols) - back, 0)], OPENING)
         key = mix(key + (symbol + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
         yield key
 
