@@ -3,7 +3,9 @@
 A document's set holds the distinct runs of ``shingle_words`` words of its whole text.  Each
 of 256 registers keeps, for the smallest hash that fell into its bucket, the count of leading
 zeros and ten mantissa bits (HyperMinHash).  25 groups of five registers form band keys; two
-documents whose sets overlap by 0.8 or more share a key with a probability above 0.9999.
+documents whose sets overlap by 0.8 or more share a key with a probability above 0.9999.  For
+comparisons a register keeps two of its mantissa bits, one byte in all; the estimate allows for
+the matches that this brings by chance.
 
 Documents that share keys are not paired with each other.  Equal sets are merged first.  Then
 every document is compared with one pivot per shared key, which ties large groups of copies
@@ -27,8 +29,12 @@ from tablework.llm.words import SPACED, mix, ngrams_or_whole, slices, split_word
 
 BUCKET_BITS, MANTISSA_BITS = 8, 10
 REGISTERS = 1 << BUCKET_BITS
+#: Mantissa bits of the one-byte registers that documents are compared by.
+SHORT_BITS = 2
 BANDS, BAND_ROWS = 25, 5
 EMPTY = np.uint16(0xFFFF)
+#: How often one-byte registers of unrelated sets of one size match.
+CHANCE = 0.169919487 * 2.0**-SHORT_BITS
 #: Members of one key that are compared at once.
 BLOCK = 512
 #: Standard deviations that an estimate may fall short of the threshold.
@@ -73,16 +79,27 @@ def band_keys(rows: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def shortened(rows: np.ndarray) -> np.ndarray:
+    """Registers of one byte: the leading zeros and the first two mantissa bits."""
+    return (rows >> np.uint16(MANTISSA_BITS - SHORT_BITS)).astype(np.uint8)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity from registers, less the matches that chance alone gives."""
     ratio = np.maximum(size_a, size_b) / np.maximum(np.minimum(size_a, size_b), 1)
-    chance = 0.169919487 * 2.0**-MANTISSA_BITS * 4 * ratio / (1 + ratio) ** 2
+    chance = CHANCE * 4 * ratio / (1 + ratio) ** 2
     return ((a == b).mean(axis=-1) - chance) / (1 - chance)
 
 
+def similar_sizes(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be as similar as ``percent``."""
+    return 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+
+
 def cutoff(threshold: float) -> float:
     """The lowest estimate that a pair at the threshold may have."""
-    return threshold - SLACK * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    matching = threshold + CHANCE * (1 - threshold)
+    return threshold - SLACK * (matching * (1 - matching) / REGISTERS) ** 0.5 / (1 - CHANCE)
 
 
 def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -96,7 +113,15 @@ def shingle_sets(column: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, marks, done = [], [], [], []
+            sizes, keys, done = [], [], []
+            marks, bands = [], [np.zeros(0, np.int64)]
+
+            def sign() -> None:
+                rows = registers(done)
+                marks.extend(r.tobytes() for r in shortened(rows))
+                bands.append(band_keys(rows).ravel())
+                done.clear()
+
             for hashes in shingle_sets(batch.column(1), shingle_words):
                 done.append(hashes)
                 sizes.append(len(hashes))
@@ -104,28 +129,18 @@ def _signatures(shingle_words: int):
                     total = (hashes.sum(), mix(hashes ^ np.uint64(0x5851F42D4C957F2D)).sum(), len(hashes))
                 keys.append(np.array(total, np.uint64).tobytes())
                 if len(done) == 256:
-                    marks += [r.tobytes() for r in registers(done)]
-                    done = []
-            marks += [r.tobytes() for r in registers(done)] if done else []
+                    sign()
+            if done:
+                sign()
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "marks"],
+                 pa.array(marks, pa.binary()), pa.ListArray.from_arrays(offsets, np.concatenate(bands))],
+                ["doc_id", "n_shingles", "set_key", "marks", "bands"],
             )
     return run
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16)
-            keys = band_keys(rows.reshape(-1, REGISTERS))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))],
-                ["key", "id"],
-            )
-
-
 def _confirm(threshold: float, shingle_words: int):
     percent = round(threshold * 100)
 
@@ -153,7 +168,7 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS)
                 for c in (2, 3)
             )
             found = estimate(a, b, batch.column(4).to_numpy(), batch.column(5).to_numpy())
@@ -162,10 +177,12 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare_blocks(cut: float, most: int):
+def _compare_blocks(threshold: float, most: int):
+    cut, percent = cutoff(threshold), round(threshold * 100)
+
     def unpack(block: pa.StructScalar) -> tuple[np.ndarray, ...]:
         rows = block.values
-        marks = np.frombuffer(b"".join(rows.field("marks").to_pylist()), np.uint16)
+        marks = np.frombuffer(b"".join(rows.field("marks").to_pylist()), np.uint8)
         return (rows.field("id").to_numpy(), rows.field("component").to_numpy(),
                 rows.field("n_shingles").to_numpy(), marks.reshape(-1, REGISTERS))
 
@@ -177,7 +194,8 @@ def _compare_blocks(cut: float, most: int):
                 found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)]
                 for i in range(len(ids_a)):
                     near = estimate(marks_a[i], marks_b, sizes_a[i], sizes_b)
-                    at = np.flatnonzero((near >= cut) & (groups_b != groups_a[i]))
+                    alike = (near >= cut) & similar_sizes(sizes_a[i], sizes_b, percent)
+                    at = np.flatnonzero(alike & (groups_b != groups_a[i]))
                     # by group, the most alike first, and each one's place within its group
                     at = at[np.lexsort((ids_b[at], -near[at], groups_b[at]))]
                     place = np.arange(len(at)) - np.searchsorted(groups_b[at], groups_b[at])
@@ -191,13 +209,14 @@ def _compare_blocks(cut: float, most: int):
 
 
 def _between_groups(
-    shared: DataFrame, marks: DataFrame, groups: DataFrame, cut: float, most: int
+    shared: DataFrame, marks: DataFrame, groups: DataFrame, threshold: float, most: int
 ) -> DataFrame:
     """Pairs (a, b, more) that share a key, lie in different groups and may be linked.
 
     In each key the members of its largest group are never compared with each other.  A block
     gives a document's ``most`` likeliest partners in each other group; more tells that it has others.
     """
+    parts = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = shared.join(groups, shared.id == groups.node, "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")
     )
@@ -212,13 +231,15 @@ def _between_groups(
         .withColumn("n_blocks", F.ceil(F.when(F.col("in_main"), F.col("n_main")).otherwise(F.col("n") - F.col("n_main")) / BLOCK))
         .withColumn("block", F.expr("pmod(xxhash64(id), n_blocks)"))
         .join(marks.select("id", "marks", "n_shingles"), "id")
+        # small in bytes but long to compare: as many parts as the session has for shuffles
+        .repartition(parts, "key", "in_main", "block")
         .groupBy("key", "in_main", "block")
         .agg(F.collect_list(F.struct("id", "component", "n_shingles", "marks")).alias("rows"))
     )
     blocks = stored(blocks, "blocks")
     left = blocks.where("not in_main").select("key", F.col("block").alias("block_a"), F.col("rows").alias("a"))
     pairs = left.join(blocks, "key").where("in_main or block >= block_a").select("a", F.col("rows").alias("b"))
-    found = pairs.mapInArrow(_compare_blocks(cut, most), "a bigint, b bigint, more boolean")
+    found = pairs.mapInArrow(_compare_blocks(threshold, most), "a bigint, b bigint, more boolean")
     return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.max("more").alias("more")
     )
@@ -238,7 +259,7 @@ def near_duplicates(
     with one doc_id the one with the largest set counts.
     """
     signed = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        _signatures(shingle_words), "doc_id bigint, n_shingles bigint, set_key binary, marks binary"
+        _signatures(shingle_words), "doc_id bigint, n_shingles bigint, set_key binary, marks binary, bands array<bigint>"
     )
     signed = stored(signed, "signatures")
     rows = signed.groupBy("doc_id").agg(
@@ -247,19 +268,20 @@ def near_duplicates(
     # equal sets are one from here on: id is the smallest doc_id of those that have it
     marks = stored(
         signed.where("n_shingles > 0").groupBy("set_key").agg(
-            F.min("doc_id").alias("id"), F.first("marks").alias("marks"), F.first("n_shingles").alias("n_shingles")
+            F.min("doc_id").alias("id"), F.first("marks").alias("marks"), F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("n_shingles"),
         ),
         "sets",
     )
-    banded = marks.select("id", "marks").mapInArrow(
-        lambda batches: _bands(b.select(["id", "marks"]) for b in batches), "key bigint, id bigint"
-    )
-    banded = stored(banded, "bands")
+    banded = marks.select(F.explode("bands").alias("key"), "id", "n_shingles")
     several = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = stored(banded.join(several, "key"), "shared")
-    cut = cutoff(threshold)
+    cut, percent = cutoff(threshold), round(threshold * 100)
 
-    m = marks.select("id", "marks", "n_shingles")
+    # registers are needed only of sets that share a key
+    m = stored(
+        marks.select("id", "marks", "n_shingles").join(shared.select("id").distinct(), "id", "left_semi"), "compared"
+    )
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -282,11 +304,12 @@ def near_duplicates(
         members = shared
         if groups is not None:
             members = shared.join(groups, shared.id == groups.node, "left")
-        members = members.select("key", "id", F.coalesce("component", "id").alias("of") if groups is not None else F.col("id").alias("of"))
+        members = members.select("key", "id", "n_shingles", F.coalesce("component", "id").alias("of") if groups is not None else F.col("id").alias("of"))
         pivots = members.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("pivot"), F.col("of").alias("pivot_of"))).alias("p")
-        ).select("key", "p.pivot", "p.pivot_of")
-        star = members.join(pivots, "key").where("of <> pivot_of").select("pivot", "id").distinct()
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("pivot"), F.col("of").alias("pivot_of"), F.col("n_shingles").alias("pivot_size"))).alias("p")
+        ).select("key", "p.pivot", "p.pivot_of", "p.pivot_size")
+        alike = 100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")
+        star = members.join(pivots, "key").where("of <> pivot_of").where(alike).select("pivot", "id").distinct()
         near = (
             star.join(m, "id")
             .join(m.toDF("pivot", "pivot_marks", "pivot_size"), "pivot")
@@ -300,7 +323,7 @@ def near_duplicates(
     # then what may link the groups that are left, until all of it has been looked at
     most, tested = 4, None
     while True:
-        left = stored(_between_groups(shared, marks, groups, cut, most), "open")
+        left = stored(_between_groups(shared.select("key", "id"), m, groups, threshold, most), "open")
         new = left if tested is None else left.join(tested, ["a", "b"], "left_anti")
         found = confirmed(new)
         tested = left.select("a", "b") if tested is None else tested.union(left.select("a", "b"))
