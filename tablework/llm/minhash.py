@@ -38,7 +38,7 @@ CHANCE = 0.169919487 * 2.0**-SHORT_BITS
 #: Members of one key that are compared at once.
 BLOCK = 512
 #: Standard deviations that an estimate may fall short of the threshold.
-SLACK = 3.0
+SLACK = 4.0
 #: Rounds in which documents are compared with pivots before groups are compared in blocks.
 PIVOT_ROUNDS = 3
 
