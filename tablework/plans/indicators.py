@@ -187,7 +187,9 @@ def _named(panel: DataFrame, name: str) -> DataFrame:
 def named_entity_summary(panel: DataFrame, name: str = "veloria", n: int = 10) -> DataFrame:
     """The series summary of one country (names compared lower-cased), with its name."""
     entity = _named(panel, name).select(*SERIES, "country").distinct()
-    summary = series_summary(last_observations(panel, n))
+    # only this country's series reach the window
+    own = _series_join(panel, entity.select(*SERIES).distinct(), "left_semi")
+    summary = series_summary(last_observations(own, n))
     return _series_join(summary, entity).select(
         *SERIES, "first_year", "last_year", "n_obs", "mean_value", "median_value", "cagr", "country"
     )
