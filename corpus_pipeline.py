@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' tokens, packed into sequences of 2048."""
-    return pack(docs, tokenizer_text())
+    """The documents' tokens, packed into sequences of 2048; each piece has its token ids."""
+    return pack(docs, tokenizer_text(), with_ids=True)
 
 
 STAGES = [

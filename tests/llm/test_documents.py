@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import pack_sequences
 from tablework.llm.decontamination import with_leaks, without_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
@@ -125,6 +126,11 @@ def test_packing_keeps_every_token(spark):
         assert row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    pieces = pack_sequences(spark, documents(spark, [(1, made_up_text(1, 30)), (2, None)]), "").collect()
+    assert len(pieces) == 2 and all(len(p.ids) == p.length for p in pieces)
+
+
 def test_plan_places_every_piece():
     some = random.Random(2)
     counts = {size: some.randint(1, 500) for size in some.sample(range(1, 101), 60)}
