@@ -10,7 +10,8 @@ enough of the functions, the texts are compared, which gives the exact extent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -90,6 +91,42 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def alike_parts(run: np.ndarray, alike: Callable[[np.ndarray], bool]) -> list[np.ndarray]:
+    """The longest parts of ``run`` (places of common shingles) that are passages, without overlap.
+
+    A part begins and ends with a piece that is the same word for word, as more of such a piece
+    makes it both longer and more alike.  A single piece needs no further test.
+    """
+    cuts = np.flatnonzero(np.diff(run) != 1) + 1
+    begin, end = np.append(0, cuts), np.append(cuts, len(run))
+    first, last = run[begin], run[end - 1]
+    # pieces i to j hold enough common shingles for their length where has[j] >= needs[i]
+    share = 2 * SIMILARITY / (1 + SIMILARITY)
+    needs, has = begin - share * first - 1e-6, end - share * (last + 1)
+    queue: list[tuple[int, int, int]] = []
+
+    def propose(i: int, stop: int) -> None:
+        enough = np.flatnonzero(has[i:stop] >= needs[i])
+        if len(enough):
+            j = i + int(enough[-1])
+            if last[j] - first[i] + SHINGLE_WORDS >= PASSAGE_WORDS:
+                heapq.heappush(queue, (int(first[i] - last[j]), i, j))
+
+    for i in range(len(first)):
+        propose(i, len(first))
+    taken: list[tuple[int, int]] = []
+    while queue:
+        _, i, j = heapq.heappop(queue)
+        if any(a <= i <= b for a, b in taken):
+            continue
+        free = min((a for a, _ in taken if a > i), default=len(first))
+        if j < free and (i == j or alike(run[begin[i] : end[j]])):
+            taken.append((i, j))
+        else:
+            propose(i, min(j, free))
+    return [run[begin[i] : end[j]] for i, j in sorted(taken)]
+
+
 def shared_spans(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
     """Ranges of words (first, after the last) of one text that are a passage of the other too.
 
@@ -103,20 +140,19 @@ def shared_spans(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
         return []
     # a changed word takes a shingle's length of shingles with it
     breaks = np.flatnonzero(np.diff(common) > 2 * SHINGLE_WORDS) + 1
-    spans = []
-    for run in np.split(common, breaks):
-        pieces = [run]
+
+    def alike(run: np.ndarray) -> bool:
         shift = int(np.median(place[run] - run))
         near = np.unique(other[max(run[0] + shift, 0) : max(run[-1] + shift + 1, 0)])
         here = np.unique(one[run[0] : run[-1] + 1])
         both = len(np.intersect1d(here, near, assume_unique=True))
-        if both < SIMILARITY * (len(here) + len(near) - both):
-            # too different as a whole: only what is the same word for word
-            pieces = np.split(run, np.flatnonzero(np.diff(run) != 1) + 1)
-        spans += [
-            (int(p[0]), int(p[-1]) + SHINGLE_WORDS) for p in pieces
-            if p[-1] - p[0] + SHINGLE_WORDS >= PASSAGE_WORDS
-        ]
+        return both >= SIMILARITY * (len(here) + len(near) - both)
+
+    spans = []
+    for run in np.split(common, breaks):
+        if run[-1] - run[0] + SHINGLE_WORDS >= PASSAGE_WORDS:
+            parts = [run] if alike(run) else alike_parts(run, alike)
+            spans += [(int(p[0]), int(p[-1]) + SHINGLE_WORDS) for p in parts]
     return spans
 
 

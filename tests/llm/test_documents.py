@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from tablework.llm.language_model import fit_language_model, with_log_probabilit
 from tablework.llm.licenses import license_notices
 from tablework.llm.minhash import near_duplicates, without_near_duplicates
 from tablework.llm.packing import encoder, pack, plan
-from tablework.llm.passages import repeated_passages, without_repeated_passages
+from tablework.llm.passages import _shingles, repeated_passages, shared_spans, without_repeated_passages
 from tablework.llm.quality import fit_quality, with_quality
 from tablework.llm.toxicity import fit_toxicity, with_toxicity
 
@@ -106,6 +107,16 @@ def test_repeated_passages_are_cut_once(spark):
     assert 4 not in left and all(left[i] == t for i, t in texts if i not in (2, 3, 4))
 
 
+def test_near_copy_beside_a_rewritten_part():
+    words = made_up_text(20, 150).split()
+    changed = list(words)
+    for i in [47, *range(98, 150, 8)]:
+        changed[i] = f"new{i}"
+    one, other = _shingles(pa.array([" ".join(changed), " ".join(words)]))
+    ((first, stop),) = shared_spans(one, other)
+    assert first == 0 and 95 <= stop < 125
+
+
 def test_packing_keeps_every_token(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
