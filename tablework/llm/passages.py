@@ -6,6 +6,11 @@ hold its centre, whose smallest shingle is the centre's.  Passages in two docume
 alike have the same smallest shingle, so their windows have the same key.  Each window is set
 against the first document with its key.  Where windows overlap by a passage's length under
 enough of the functions, the texts are compared, which gives the exact extent.
+
+The first document may hold only a part of a passage that later ones share.  So windows whose
+centre lies in no passage found are set against the next document, and so on until none is left.
+For this their keys are narrower, so that five common words do not make a group: a passage that
+holds a window's centre also holds the shingles up to 22 places before it or after it.
 """
 
 from __future__ import annotations
@@ -26,8 +31,13 @@ from tablework.llm.words import SPACED, mix, ngrams, slices, split_words
 SHINGLE_WORDS, PASSAGE_WORDS, SIMILARITY = 5, 50, 0.8
 FUNCTIONS, AGREEING = 4, 2
 SEEDS = np.random.default_rng(31).integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64)
-#: More words than any text has.
-ANYWHERE = 1 << 28
+#: Shingles on each side of a centre that are told apart; any number above a passage's length.
+REACH = 63
+#: Half the shingles of the shortest passage, less one.
+ASIDE = (PASSAGE_WORDS - SHINGLE_WORDS) // 2
+#: Rounds with one source for each key before all pairs that are left are compared.
+SOURCE_ROUNDS = 6
+WINDOW = "key bigint, id bigint, centre int, before int, after int, context_before int, context_after int"
 
 
 def compact_windows(values: np.ndarray, first: np.ndarray, shortest: int) -> np.ndarray:
@@ -73,24 +83,32 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # where a text repeats a shingle, centres do not tell how two passages lie
             row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))
             _, back, count = np.unique(mix(grams ^ row), return_inverse=True, return_counts=True)
-            loose = np.where(count > 1, ANYWHERE, 0)[back]
+            loose = (count > 1)[back]
             for function in range(FUNCTIONS):
                 values = mix(grams + SEEDS[function])
-                found = compact_windows(values, first, shortest)
-                rows = np.searchsorted(first, found[:, 1], side="right") - 1
-                centres = found[:, 1].copy()
-                slack = loose[centres]
-                found -= first[rows][:, None]
+                low, centre, high = compact_windows(values, first, shortest).T
+                rows = np.searchsorted(first, centre, side="right") - 1
+                before, after = (
+                    np.where(loose[centre], REACH, np.minimum(x, REACH)) for x in (centre - low, high - centre)
+                )
                 # a window's own function is told by the two lowest bits of its key
-                found += np.stack([-slack, 0 * slack, slack], axis=1)
-                key = (values[centres] & ~np.uint64(3)) | np.uint64(function)
+                key = (values[centre] & ~np.uint64(3)) | np.uint64(function)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(ids[texts.row + rows])]
-                    + [pa.array(found[:, i].astype(np.int32)) for i in (1, 0, 2)],
-                    ["key", "id", "centre", "low", "high"],
+                    + [pa.array(x.astype(np.int32)) for x in (centre - first[rows], before, after)]
+                    + [_context(grams, centre, -1, centre - low), _context(grams, centre, 1, high - centre)],
+                    ["key", "id", "centre", "before", "after", "context_before", "context_after"],
                 )
 
 
+def _context(grams: np.ndarray, centre: np.ndarray, side: int, room: np.ndarray) -> pa.Array:
+    """A hash of two shingles on one side of each centre; null where the window ends before them."""
+    far = np.where(room >= ASIDE, centre + side * ASIDE, centre)
+    near = np.where(room >= ASIDE, centre + side * (ASIDE // 2), centre)
+    both = mix(grams[far] + mix(grams[near])) >> np.uint64(33)
+    return pa.array(both.astype(np.int32), mask=room < ASIDE)
+
+
 def alike_parts(run: np.ndarray, alike: Callable[[np.ndarray], bool]) -> list[np.ndarray]:
     """The longest parts of ``run`` (places of common shingles) that are passages, without overlap.
 
@@ -181,27 +199,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _spans(docs: DataFrame) -> DataFrame:
-    """As ``repeated_passages``, with the hash of the text that the words are counted in."""
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    windows = stored(
-        texts.mapInArrow(_windows, "key bigint, id bigint, centre int, low int, high int"), "windows"
-    )
-    # keys of one document alone are dropped before anything else moves
-    sources = windows.groupBy("key").agg(
-        F.min(F.struct("id", "centre", "low", "high")).alias("source"), F.max("id").alias("last")
-    ).where("source.id < last").select("key", "source")
-    shift = F.col("centre") - F.col("source.centre")
-    overlap = F.least(F.col("high"), F.col("source.high") + shift) - F.greatest("low", F.col("source.low") + shift) + 1
-    pairs = (
-        windows.join(sources, "key")
-        .where((F.col("id") != F.col("source.id")) & (overlap >= int(SIMILARITY * (PASSAGE_WORDS - SHINGLE_WORDS + 1))))
-        .groupBy("id", F.col("source.id").alias("source_id"))
-        .agg(F.bit_or(F.expr("shiftleft(1, cast(key & 3 as int))")).alias("functions"))
-        .where(F.bit_count("functions") >= AGREEING)
-        .select("id", "source_id")
-    )
-    pairs = stored(pairs, "pairs")
+def _compared(texts: DataFrame, pairs: DataFrame, parts: int | None = None) -> DataFrame:
+    """The passages that the documents of ``pairs`` (id, source_id) share.
+
+    ``parts`` deals out pairs that are small in bytes but long to compare.
+    """
     ends = pairs.select(F.explode(F.array("id", "source_id")).alias("doc_id")).distinct()
     some = stored(
         texts.join(ends, "doc_id", "left_semi").groupBy("doc_id").agg(
@@ -210,10 +212,74 @@ def _spans(docs: DataFrame) -> DataFrame:
         "texts",
     )
     both = pairs.join(some.toDF("id", "text"), "id").join(some.toDF("source_id", "source_text"), "source_id")
-    return both.select("id", F.xxhash64("text").alias("text_hash"), "source_id", "text", "source_text").mapInArrow(
+    if parts:
+        both = both.repartition(parts, "id", "source_id").sortWithinPartitions("source_id")
+    found = both.select("id", F.xxhash64("text").alias("text_hash"), "source_id", "text", "source_text").mapInArrow(
         _compare, "doc_id bigint, text_hash bigint, source_id bigint, first_word int, stop_word int"
     )
+    return stored(found, "passages")
+
 
+def _sources(windows: DataFrame) -> DataFrame:
+    """The first document's window of each key that several documents have."""
+    return windows.groupBy("key").agg(
+        F.min(F.struct("id", "before", "after")).alias("source"), F.max("id").alias("last"), F.count("*").alias("n")
+    ).where("source.id < last").select("key", "source", "n")
+
+
+def _outside(windows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Windows whose centre lies in none of the passages found."""
+    known = spans.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("first_word", "stop_word")).alias("known"))
+    inside = F.expr(f"exists(known, s -> centre >= s.first_word and centre + {SHINGLE_WORDS} <= s.stop_word)")
+    return windows.join(known, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("known")
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """As ``repeated_passages``, with the hash of the text that the words are counted in."""
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    windows = stored(texts.mapInArrow(_windows, WINDOW), "windows")
+    overlap = F.least("before", "source.before") + F.least("after", "source.after") + 1
+    enough = overlap >= int(SIMILARITY * (PASSAGE_WORDS - SHINGLE_WORDS + 1))
+    # keys of one document alone are dropped before anything else moves
+    sources = _sources(windows)
+    pairs = stored(
+        windows.join(sources, "key")
+        .where((F.col("id") != F.col("source.id")) & enough)
+        .groupBy("id", F.col("source.id").alias("source_id"))
+        .agg(F.bit_or(F.expr("shiftleft(1, cast(key & 3 as int))")).alias("functions"))
+        .where(F.bit_count("functions") >= AGREEING)
+        .select("id", "source_id"),
+        "pairs",
+    )
+    spans = _compared(texts, pairs)
+
+    # where only two windows have a key, there is no other source
+    rest = _outside(windows.join(sources.where("n > 2"), "key").where("id <> source.id").drop("source", "n"), spans)
+    narrow = F.explode(F.array(
+        F.when(F.col("context_before").isNotNull(), F.xxhash64("key", F.lit(0), "context_before")),
+        F.when(F.col("context_after").isNotNull(), F.xxhash64("key", F.lit(1), "context_after")),
+    ))
+    left = stored(rest.select(narrow.alias("key"), "id", "centre", "before", "after").where("key is not null"), "left")
+    left = stored(left.join(_sources(left).select("key"), "key", "left_semi"), "left")
+    turn, parts = 0, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while not left.isEmpty():
+        turn += 1
+        if turn <= SOURCE_ROUNDS:
+            sources = _sources(left).drop("n")
+        else:
+            sources = left.select("key", F.struct("id", "before", "after").alias("source"))
+        new = left.join(sources, "key").where((F.col("id") > F.col("source.id")) & enough)
+        new = stored(
+            new.select("id", F.col("source.id").alias("source_id")).distinct().join(pairs, ["id", "source_id"], "left_anti"),
+            "pairs",
+        )
+        found = _compared(texts, new, parts)
+        pairs, spans = pairs.union(new), spans.union(found)
+        if turn > SOURCE_ROUNDS:
+            break
+        left = _outside(left.join(sources, "key").where("id <> source.id").drop("source"), found)
+        left = stored(left, "left")
+    return spans
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

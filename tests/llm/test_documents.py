@@ -107,6 +107,17 @@ def test_repeated_passages_are_cut_once(spark):
     assert 4 not in left and all(left[i] == t for i, t in texts if i not in (2, 3, 4))
 
 
+def test_passages_that_an_earlier_document_quotes_in_part(spark):
+    texts = []
+    for i in range(40):
+        passage = made_up_text(300 + i, 55)
+        part = " ".join(passage.split()[3:48])
+        for j, shared in enumerate((part, passage, passage)):
+            texts.append((3 * i + j, f"{made_up_text(1000 + 3 * i + j, 40)} {shared} {made_up_text(2000 + 3 * i + j, 40)}"))
+    got = {(r.doc_id, r.source_id, r.first_word, r.stop_word) for r in repeated_passages(documents(spark, texts)).collect()}
+    assert got == {(3 * i + 2, 3 * i + 1, 40, 95) for i in range(40)}
+
+
 def test_near_copy_beside_a_rewritten_part():
     words = made_up_text(20, 150).split()
     changed = list(words)
