@@ -186,6 +186,16 @@ def test_license_notices(spark):
     assert got == {(1, "MIT", 1.0, 2, 7), (2, "Apache-2.0", 1.0, 0, 8)}
 
 
+def test_notices_of_similar_names(spark):
+    texts = [
+        "Licensed under CC BY-NC-SA 4.0", "licensed under the GNU Lesser General Public License, version 3",
+        "Licensed under CC BY-SA 3.0", "Licensed under the terms of the MIT License", "Licensed under CC BY 9.0",
+        "Licensed under the MIT License or the Apache License, Version 2.0",
+    ]
+    got = {(r.doc_id, r.license) for r in license_notices(documents(spark, enumerate(texts))).collect()}
+    assert got == {(0, "CC-BY-NC-SA-4.0"), (1, "LGPL-3.0"), (2, "CC-BY-SA-3.0"), (3, "MIT"), (5, "MIT"), (5, "Apache-2.0")}
+
+
 def test_word_probabilities_sum_exactly(spark):
     docs = documents(spark, [(i, made_up_text(i % 7, 50)) for i in range(30)] + ODD)
     model, counts = fit_language_model(docs)
