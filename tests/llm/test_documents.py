@@ -16,7 +16,7 @@ from corpus_pipeline import pack_sequences
 from tablework.llm.decontamination import with_leaks, without_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
-from tablework.llm.licenses import license_notices
+from tablework.llm.licenses import license_notices, license_texts
 from tablework.llm.minhash import near_duplicates, without_near_duplicates
 from tablework.llm.packing import encoder, pack, plan
 from tablework.llm.passages import _shingles, repeated_passages, shared_spans, without_repeated_passages
@@ -196,6 +196,17 @@ def test_notices_of_similar_names(spark):
     assert got == {(0, "CC-BY-NC-SA-4.0"), (1, "LGPL-3.0"), (2, "CC-BY-SA-3.0"), (3, "MIT"), (5, "MIT"), (5, "Apache-2.0")}
 
 
+def test_whole_license_texts(spark):
+    known = license_texts()
+    texts = [(i, f"{made_up_text(i, 30)} {text} {made_up_text(50 + i, 30)}") for i, (_, text) in enumerate(known)]
+    texts.append((99, f"{texts[0][1]} {made_up_text(99, 9)} {dict(known)['MIT'].replace('Software', 'Library')}"))
+    got = {}
+    for r in license_notices(documents(spark, texts)).collect():
+        got.setdefault(r.doc_id, []).append((r.license, r.coverage, r.first_word))
+    assert {i: got[i] for i in range(len(known))} == {i: [(name, 1.0, 30)] for i, (name, _) in enumerate(known)}
+    assert sorted(x[0] for x in got[99]) == sorted([known[0][0], "MIT"])
+
+
 def test_word_probabilities_sum_exactly(spark):
     docs = documents(spark, [(i, made_up_text(i % 7, 50)) for i in range(30)] + ODD)
     model, counts = fit_language_model(docs)
