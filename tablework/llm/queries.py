@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablework.llm.centroids import clusters
 from tablework.llm.decontamination import with_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
@@ -14,7 +15,9 @@ from tablework.llm.licenses import license_notices
 from tablework.llm.minhash import near_duplicates
 from tablework.llm.packing import pack
 from tablework.llm.passages import repeated_passages
+from tablework.llm.personal_data import KINDS, personal_data
 from tablework.llm.quality import fit_quality, with_quality
+from tablework.llm.sources import source_divergence
 from tablework.llm.toxicity import fit_toxicity, with_toxicity
 from tablework.llm.vectors import linked_vectors
 
@@ -97,3 +100,27 @@ def document_log_probability(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices that documents hold, with their places."""
     return license_notices(table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: how much of each kind, and where it and revealing terms stand."""
+    found = personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("spans", lambda span: span["kind"].isin(*KINDS))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["stop"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each of them."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters, with their distances from the centroids."""
+    return clusters(table(spark, folder, "embeddings"))
