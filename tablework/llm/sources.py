@@ -93,7 +93,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     )
     texts = known.groupBy("lang", "key").agg(F.any_value("text").alias("text"))
     counted = texts.join(holders, ["lang", "key"]).select("lang", "text", "sources").mapInArrow(_count_terms, _COUNTS)
-    return counted.groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    # tasks have added up their own rows; dealt out by term, all further grouping needs no exchange
+    return counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
