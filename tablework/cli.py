@@ -1,14 +1,16 @@
 """Command line: run one of the four jobs on given input and output locations.
 
-    python -m tablework.cli flights    --lines PATH   --output PATH
+    python -m tablework.cli flights    --lines PATH   --output PATH [--dest LAX]
     python -m tablework.cli reviews    --reviews PATH --catalog PATH --output PATH
     python -m tablework.cli indicators --lines PATH   --codes PATH   --output PATH
+                                       [--prefix API_] [--country NAME] [--benchmark LAC]
     python -m tablework.cli prices     --pages PATH   --robots PATH  --output PATH
 
 Line inputs may be a Parquet table of lines (``source_file, line_no, line[, arrived_at]``)
-or a folder of raw text files.  Review and catalog inputs may be Parquet or headed CSV
+or a folder of raw text files, which is read in splits.  Review and catalog inputs may be Parquet or headed CSV
 (``.csv``); the others are Parquet tables.  The session comes from
-``spark-submit`` or the local defaults; outputs replace what the locations held.
+``spark-submit`` or the local defaults; outputs replace what the locations held.  Where the
+session names no checkpoint folder, ``work`` below the output takes its place.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tablework.plans import flights, indicators, prices, reviews
 from tablework.sources.csv import read_table
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("flights", help="validate flight CSV lines, write by month, report")
     p.add_argument("--lines", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--dest", default="LAX", help="destination of the delay report")
     p = sub.add_parser("reviews", help="integrate critic reviews with the film catalog")
     p.add_argument("--reviews", required=True)
     p.add_argument("--catalog", required=True)
@@ -47,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--lines", required=True)
     p.add_argument("--codes", required=True)
     p.add_argument("--output", required=True)
+    p.add_argument("--prefix", default=indicators.FILE_PREFIX, help="beginning of the file names")
+    p.add_argument("--country", help="print the metrics of this country only")
+    p.add_argument("--benchmark", default="LAC", help="code of the region to compare with")
     p = sub.add_parser("prices", help="extract prices from stored page fetches")
     p.add_argument("--pages", required=True)
     p.add_argument("--robots", required=True)
@@ -54,13 +59,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = _session()
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", f"{args.output}/work"))
     if args.job == "flights":
-        lines = read_lines_table(spark, args.lines)
-        if "arrived_at" not in lines.columns:
-            lines = lines.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
-        out = flights.flight_job(lines, f"{args.output}/valid", f"{args.output}/quarantine")
-        for name in ("lax_delay", "top_routes", "monthly_top_routes"):
-            out[name].write.mode("overwrite").parquet(f"{args.output}/{name}")
+        flights.flight_job(read_lines_table(spark, args.lines), args.output, args.dest)
     elif args.job == "reviews":
         reviews.review_job(
             read_table(spark, args.catalog, SCHEMAS["film_catalog"]),
@@ -70,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "indicators":
         indicators.indicator_job(
-            read_lines_table(spark, args.lines), spark.read.parquet(args.codes), args.output
+            read_lines_table(spark, args.lines), spark.read.parquet(args.codes), args.output,
+            args.prefix, args.country, args.benchmark,
         )
     elif args.job == "prices":
         prices.price_job(spark.read.parquet(args.pages), spark.read.parquet(args.robots), args.output)

@@ -124,3 +124,31 @@ def signed_percent_label(c: Column) -> Column:
 def usd_label(c: Column) -> Column:
     """'$' then the value with two decimals and no separators, then ' USD'."""
     return F.concat(F.lit("$"), F.format_string("%.2f", c), F.lit(" USD"))
+
+
+def percent_label(c: Column, places: int = 3) -> Column:
+    """The value with ``places`` decimals, then '%': rounded half away from zero, exactly.
+
+    A double is a whole number times a power of two.  The rounding is done on these, so it sees
+    the value itself and not its shortest decimal form.  A negative value that rounds to zero
+    keeps its sign.  NULL for NULL, NaN and infinite values, and from 2**53 on, where values
+    have no decimals, the plain number.
+    """
+    size, unit = F.abs(c), 10 ** places
+    # scaled by 2**shift, any double from 2**-22 to 2**53 is whole and below 2**56
+    shift = (F.lit(54) - F.floor(F.log2(size))).cast("int")
+    whole = (size * F.pow(F.lit(2.0), shift)).cast("bigint").cast("decimal(20,0)")
+    one, half = F.lit(1).cast("bigint"), F.floor(shift / 2).cast("int")
+
+    def power(n: Column) -> Column:
+        return F.call_function("shiftleft", one, n).cast("decimal(18,0)")
+
+    scale = power(half) * power(shift - half)
+    rounded = F.call_function("div", whole * F.lit(2 * unit) + scale, scale * F.lit(2))
+    rounded = F.when(size < 2.0**-22, F.lit(0).cast("bigint")).otherwise(rounded)
+    digits = F.concat(
+        F.call_function("div", rounded, F.lit(unit)).cast("string"), F.lit("."),
+        F.lpad((rounded % unit).cast("string"), places, "0"),
+    )
+    plain = F.when(size < 2.0**53, digits).when(size < float("inf"), F.format_string(f"%.{places}f", size))
+    return F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), plain, F.lit("%"))

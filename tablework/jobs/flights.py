@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablework.plans import flights as fl
+from tablework.plans.late_risk import late_risk
 from tablework.session import fresh_location
 from tablework.sources.parquet import partition_counts, write_partitioned
 from tablework.tables import table
@@ -17,8 +18,7 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 def flight_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Whole flight job; returns the valid rows as stored in the month-partitioned output."""
     out = fresh_location(spark, "flights")
-    reports = fl.flight_job(table(spark, folder, "flight_lines"), f"{out}/valid", f"{out}/quarantine")
-    return reports["valid"]
+    return fl.flight_job(table(spark, folder, "flight_lines"), out)["valid"]
 
 
 def flight_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +98,23 @@ def hub_reachability(spark: SparkSession, folder: str, start: str = "QHB") -> Da
 def arrival_delay_fit_by_dest(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares arrival-on-departure delay line per destination."""
     return fl.delay_fit(_valid(spark, folder))
+
+
+def airport_on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly scorecard of every airport: traffic, cancellations and on-time shares."""
+    return fl.airport_scorecard(_valid(spark, folder))
+
+
+def flight_repeat_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid rows that an earlier delivery already held, with the place of the first one."""
+    return fl.repeat_deliveries(table(spark, folder, "flight_lines"))
+
+
+def flight_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delays by scheduled hour of departure."""
+    return fl.delay_by_hour(table(spark, folder, "flight_timed_lines"))
+
+
+def flight_late_risk(spark: SparkSession, folder: str, first_month: tuple[int, int] = (2026, 7)) -> DataFrame:
+    """Each later flight's risk of arriving late, learnt from the months before ``first_month``."""
+    return late_risk(table(spark, folder, "flight_timed_lines"), *first_month)

@@ -112,3 +112,8 @@ def indicator_year_quantiles_approx(spark: SparkSession, folder: str) -> DataFra
 def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per indicator: metadata and panel completeness."""
     return ind.coverage(_panel(spark, folder), table(spark, folder, "indicator_meta"))
+
+
+def indicator_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly series with their inner gaps filled along straight lines."""
+    return ind.fill_gaps(_panel(spark, folder))

@@ -91,3 +91,18 @@ def host_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_price_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Display labels of the extracted prices."""
     return pr.price_labels(pr.page_prices(_pages(spark, folder), _robots(spark, folder))[0])
+
+
+def robots_verdicts_at_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the robots policy in force when a page was fetched allowed the fetch."""
+    return pr.verdicts_at_fetch(_pages(spark, folder), table(spark, folder, "robots_history"))
+
+
+def asset_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices of every asset over all sites, with the change since its previous day."""
+    return pr.price_history(page_price_extraction(spark, folder))
+
+
+def suspect_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices far from their asset's median price."""
+    return pr.suspect_prices(page_price_extraction(spark, folder))

@@ -85,3 +85,8 @@ def review_year_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     write_partitioned(result, out, ["release_year"])
     write_partitioned(result, out, ["release_year"])
     return partition_counts(spark, out, "release_year", "bigint")
+
+
+def review_critic_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per film, how far its critics' best scores lie apart."""
+    return rv.critic_agreement(rv.best_per_key(rv.since(_reviews(spark, folder))))

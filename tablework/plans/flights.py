@@ -23,20 +23,25 @@ from tablework.functions.text import (
 )
 from tablework.operators.graph import reachable_within
 from tablework.operators.relational import top_n_per_group, top_k
-from tablework.sources.parquet import write_partitioned, partition_counts
+from tablework.sources.parquet import write_partitioned
 
 # Field names of a flight line, in header order, and which of them are integers.
 FLIGHT_FIELDS = ["year", "month", "day", "origin", "dest", "dep_delay", "arr_delay", "cancelled"]
 INT_FIELDS = ["year", "month", "day", "dep_delay", "arr_delay", "cancelled"]
 VALID_COLUMNS = ["source_file", "line_no"] + FLIGHT_FIELDS
+# Lines of the newer layout end with the scheduled departure: hours * 100 + minutes.
+DEPARTURE = "sched_dep_time"
+REPORT_COLUMNS = ["report", "month", "position", "origin", "dest", "n_flights", "avg_arr_delay"]
 
 # Month of a file, from its name: flights_YYYY_MM_...
 _FILE_MONTH = r"^flights_([0-9]{4})_([0-9]{2})_"
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Every input line with its outcome and its parsed fields.
 
+    ``more`` names integer fields that follow the usual eight.
+
     ``kind`` is 'header' (line 1), 'empty' (nothing left after dropping a trailing carriage
     return), 'valid' (exactly 8 fields, integer fields empty or a 32-bit integer) or
     'corrupt'.  ``text`` is the line without the trailing carriage return.  The typed
@@ -53,10 +58,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     f = F.col("fields")
     ints_ok = F.lit(True)
-    for i, name in enumerate(FLIGHT_FIELDS):
-        if name in INT_FIELDS:
+    names, integers = [*FLIGHT_FIELDS, *more], [*INT_FIELDS, *more]
+    for i, name in enumerate(names):
+        if name in integers:
             ints_ok = ints_ok & is_int32_text(F.get(f, i))
-    valid = (F.size(f) == len(FLIGHT_FIELDS)) & ints_ok
+    valid = (F.size(f) == len(names)) & ints_ok
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("text") == "", F.lit("empty"))
@@ -64,9 +70,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("corrupt"))
     )
     typed = []
-    for i, name in enumerate(FLIGHT_FIELDS):
+    for i, name in enumerate(names):
         v = F.get(f, i)
-        v = int_or_null(v) if name in INT_FIELDS else F.nullif(v, F.lit(""))
+        v = int_or_null(v) if name in integers else F.nullif(v, F.lit(""))
         typed.append(F.when(F.col("kind") == "valid", v).alias(name))
     # The outcome also comes out of a generator: a filter on it then tests one short
     # string instead of carrying the whole validity test into its generated code.
@@ -134,6 +140,30 @@ def late_rows(valid: DataFrame) -> DataFrame:
     )
 
 
+def repeat_deliveries(lines: DataFrame) -> DataFrame:
+    """Valid rows that were delivered before: ``source_file, line_no, first_file, first_line_no``.
+
+    Rows are the same flight when all eight fields are equal, NULL to NULL.  The first delivery
+    arrived first; ties go by file name, then line.  Each flight's first delivery and number
+    of rows are aggregated, so one row repeated very often is never gathered in a task; only
+    flights with more than one row are joined back to their rows.
+    """
+    rows = classify_lines(lines).filter(F.col("kind") == "valid").select(*VALID_COLUMNS, "arrived_at")
+    place = F.struct("arrived_at", "source_file", "line_no")
+    firsts = (
+        rows.groupBy(*FLIGHT_FIELDS).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .select(*(F.col(c).alias(f"_{c}") for c in FLIGHT_FIELDS), "first")
+    )
+    same = F.lit(True)
+    for c in FLIGHT_FIELDS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    later = (F.col("source_file") != F.col("first.source_file")) | (F.col("line_no") != F.col("first.line_no"))
+    return rows.join(firsts, same).filter(later).select(
+        "source_file", "line_no", F.col("first.source_file").alias("first_file"), F.col("first.line_no").alias("first_line_no")
+    )
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -185,6 +215,55 @@ def top_routes_per_period(
     return ranked.select(*period, "rank", "origin", "dest", "n_flights")
 
 
+def airport_scorecard(valid: DataFrame, late_from: int = 15) -> DataFrame:
+    """Per airport, year and month: departures, cancellations, arrivals and on-time shares.
+
+    Each flight counts for its origin and for its destination in one pass.  Shares cover the
+    flights that took place and have the delay in question; a delay below ``late_from``
+    minutes is on time.  A NULL code is no airport; a NULL year or month is a value of its own.
+    """
+    flown = ~F.col("cancelled").eqNullSafe(1)
+
+    def role(airport: str, delay: str, departs: bool) -> Column:
+        return F.struct(
+            F.col(airport).alias("airport"), F.lit(departs).alias("departs"), flown.alias("flown"),
+            F.when(flown, F.col(delay) < late_from).alias("on_time"),
+        )
+
+    roles = valid.select(
+        "year", "month", F.inline(F.array(role("origin", "dep_delay", True), role("dest", "arr_delay", False)))
+    ).filter(F.col("airport").isNotNull())
+    leaves, comes = F.col("departs"), ~F.col("departs")
+
+    def share(which: Column) -> Column:
+        return F.avg(F.when(which, F.col("on_time").cast("int")))
+
+    return roles.groupBy("airport", "year", "month").agg(
+        F.count_if(leaves).alias("n_departures"),
+        F.count_if(leaves & ~F.col("flown")).alias("n_cancelled"),
+        F.count_if(comes & F.col("flown")).alias("n_arrivals"),
+        share(leaves).alias("dep_on_time"),
+        share(comes).alias("arr_on_time"),
+    )
+
+
+def departure_hour() -> Column:
+    """Hour of the scheduled departure, NULL when it names no time of the day."""
+    time = F.col(DEPARTURE)
+    real = time.between(0, 2359) & (time % 100 < 60)
+    return F.when(real, F.floor(time / 100).cast("int"))
+
+
+def delay_by_hour(timed_lines: DataFrame) -> DataFrame:
+    """Flights and mean delays per scheduled hour of departure, from lines of the newer layout."""
+    rows = classify_lines(timed_lines, (DEPARTURE,)).filter(F.col("kind") == "valid")
+    return rows.groupBy(departure_hour().alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        mean_rounded(F.col("dep_delay")).alias("avg_dep_delay"),
+        mean_rounded(F.col("arr_delay")).alias("avg_arr_delay"),
+    )
+
+
 def delay_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of arrival delay per destination.
 
@@ -256,35 +335,50 @@ def hub_reachability(valid: DataFrame, start: str = "QHB") -> DataFrame:
     )
 
 
+def run_reports(valid: DataFrame, dest: str = "LAX") -> DataFrame:
+    """The reports of a run in one table: ``report`` and ``position`` tell a row's place.
+
+    'destination' is the mean delay into ``dest``, 'top_routes' the ten busiest routes,
+    'monthly_routes' the three busiest of each month.  Columns that a report lacks are NULL.
+    """
+    # ten rows at most are ranked in one task
+    busiest = top_routes(valid).withColumn("position", F.row_number().over(Window.orderBy(*_route_order())))
+    parts = {
+        "destination": average_delay(valid, dest).withColumn("position", F.lit(1)),
+        "top_routes": busiest,
+        "monthly_routes": top_routes_per_period(valid).withColumnRenamed("rank", "position"),
+    }
+    empty = valid.sparkSession.createDataFrame(
+        [], "report string, month int, position int, origin string, dest string, n_flights bigint, avg_arr_delay double"
+    )
+    for name, part in parts.items():
+        empty = empty.unionByName(part.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return empty.select(*REPORT_COLUMNS)
+
+
 # ---------------------------------------------------------------- whole job
 
 
-def flight_job(lines: DataFrame, output: str, quarantine: str | None = None) -> dict[str, DataFrame]:
-    """The whole flight job.
+def flight_job(lines: DataFrame, output: str, dest: str = "LAX") -> dict[str, DataFrame]:
+    """The whole flight job, written below ``output`` in place of earlier output.
 
-    Parses and validates the lines once, writes the valid rows as Parquet partitioned by
-    month at ``output`` (replacing earlier output), optionally writes the quarantine, and
-    returns the reports as lazy DataFrames over the written rows.
+    The lines are parsed once.  ``valid`` holds the valid rows partitioned by month,
+    ``quarantine`` the malformed lines with their text, ``reports`` the run's three reports
+    with ``dest`` as destination.  Returns what was written, by these names.
     """
+    spark = lines.sparkSession
     # Both outputs come from one parse: the classified lines are kept (memory, then
     # disk) for the two writes and released afterwards.
     classified = classify_lines(lines).persist()
-    valid = valid_rows(classified)
-    write_partitioned(valid, output, ["month"])
-    if quarantine is not None:
-        corrupt_lines(classified).write.mode("overwrite").parquet(quarantine)
+    write_partitioned(valid_rows(classified), f"{output}/valid", ["month"])
+    corrupt_lines(classified).write.mode("overwrite").parquet(f"{output}/quarantine")
     classified.unpersist()
-    spark = lines.sparkSession
-    stored = read_flight_rows(spark, output)
+    valid = read_flight_rows(spark, f"{output}/valid")
+    run_reports(valid, dest).write.mode("overwrite").parquet(f"{output}/reports")
     return {
-        "valid": stored,
-        "corrupt": corrupt_lines(classify_lines(lines))
-        if quarantine is None
-        else spark.read.parquet(quarantine),
-        "lax_delay": average_delay(stored, "LAX"),
-        "top_routes": top_routes(stored),
-        "monthly_top_routes": top_routes_per_period(stored),
-        "partitions": partition_counts(spark, output, "month", "int"),
+        "valid": valid,
+        "quarantine": spark.read.parquet(f"{output}/quarantine"),
+        "reports": spark.read.parquet(f"{output}/reports"),
     }
 
 

@@ -136,3 +136,40 @@ WITH RECURSIVE e AS (
 SELECT node AS airport, min(hops)::INTEGER AS legs FROM r
 WHERE node <> 'QHB' GROUP BY node
 """
+
+AIRPORT_SCORECARD_SQL = f"""
+WITH v AS ({VALID_FLIGHT_ROWS_SQL}), r AS (
+  SELECT origin AS airport, year, month, 1 AS leaves, coalesce(cancelled, 0) = 1 AS off, dep_delay AS delay FROM v
+  UNION ALL
+  SELECT dest, year, month, 0, coalesce(cancelled, 0) = 1, arr_delay FROM v
+)
+SELECT airport, year, month,
+  count(*) FILTER (WHERE leaves = 1) AS n_departures,
+  count(*) FILTER (WHERE leaves = 1 AND off) AS n_cancelled,
+  count(*) FILTER (WHERE leaves = 0 AND NOT off) AS n_arrivals,
+  avg((delay < 15)::INTEGER) FILTER (WHERE leaves = 1 AND NOT off) AS dep_on_time,
+  avg((delay < 15)::INTEGER) FILTER (WHERE leaves = 0 AND NOT off) AS arr_on_time
+FROM r WHERE airport IS NOT NULL GROUP BY airport, year, month
+"""
+
+REPEAT_DELIVERIES_SQL = f"""
+WITH v AS (
+  SELECT source_file, line_no,
+    first_value(source_file) OVER w AS first_file, first_value(line_no) OVER w AS first_line_no,
+    row_number() OVER w AS n
+  FROM ({CLASSIFIED_FLIGHT_LINES_SQL}) WHERE kind = 'valid'
+  WINDOW w AS (PARTITION BY year, month, day, origin, dest, dep_delay, arr_delay, cancelled
+               ORDER BY arrived_at, source_file, line_no)
+)
+SELECT source_file, line_no, first_file, first_line_no FROM v WHERE n > 1
+"""
+
+RUN_REPORTS_SQL = f"""
+SELECT 'destination' AS report, NULL::INTEGER AS month, 1 AS position, NULL AS origin, dest,
+  NULL::BIGINT AS n_flights, avg_arr_delay FROM ({LAX_AVERAGE_DELAY_SQL})
+UNION ALL
+SELECT 'top_routes', NULL, row_number() OVER (ORDER BY n_flights DESC, origin NULLS FIRST, dest NULLS FIRST)::INTEGER,
+  origin, dest, n_flights, avg_arr_delay FROM ({TOP_ROUTES_BY_VOLUME_SQL})
+UNION ALL
+SELECT 'monthly_routes', month, rank::INTEGER, origin, dest, n_flights, NULL FROM ({MONTHLY_TOP_ROUTES_SQL})
+"""

@@ -20,10 +20,11 @@ from tablework.functions.text import (
     csv_fields,
     drop_trailing_cr,
     normalize_column_name,
+    percent_label,
     signed_percent_label,
 )
 from tablework.operators.relational import exclude_keys, top_n_per_group
-from tablework.sources.lines import find_files
+from tablework.sources.lines import find_files, name_filter
 
 HEADER_LINE = 5
 SERIES = ["indicator_code", "country_code"]
@@ -31,6 +32,8 @@ PANEL_COLUMNS = [
     "source_file", "line_no", "country", "country_code", "indicator_code", "year", "value",
 ]
 FILE_PREFIX = "API_"
+# A file's layout takes about a kilobyte.
+BROADCAST_FILES = 20_000
 
 
 def discover(lines: DataFrame, prefix: str = FILE_PREFIX, suffix: str = ".csv") -> DataFrame:
@@ -48,7 +51,10 @@ def header_columns(lines: DataFrame, files: DataFrame) -> DataFrame:
     A byte-order mark at the start of the line is not text; the empty field left by the
     trailing comma gives no row.
     """
-    header = _file_lines(lines, files).filter(F.col("line_no") == HEADER_LINE)
+    return _header_fields(_file_lines(lines, files).filter(F.col("line_no") == HEADER_LINE))
+
+
+def _header_fields(header: DataFrame) -> DataFrame:
     text = F.regexp_replace(drop_trailing_cr(F.col("line")), "^\ufeff", "")
     return (
         header.select("source_file", F.posexplode(csv_fields(text)).alias("pos", "raw_name"))
@@ -86,12 +92,17 @@ def load_panel(lines: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     per data line and year column; ``value`` is NULL when the field is empty; text fields
     keep their exact content and an empty one is NULL.
     """
-    files = discover(lines, prefix)
-    layout = _layout(header_columns(lines, files))
+    own = name_filter(lines, prefix)
+    headers = own.filter(F.col("line_no") == HEADER_LINE)
+    n_files = headers.count()
+    if not n_files and own.isEmpty():
+        raise FileNotFoundError(f"no input file name starts with {prefix!r} and ends with '.csv'")
+    layout = _layout(_header_fields(headers))
+    # one small row per file; with few enough files the lines stay where they are read
+    layout = F.broadcast(layout) if n_files <= BROADCAST_FILES else layout
     text = drop_trailing_cr(F.col("line"))
     data = (
-        _file_lines(lines, files)
-        .filter(F.col("line_no") > HEADER_LINE)
+        own.filter(F.col("line_no") > HEADER_LINE)
         .select("source_file", "line_no", text.alias("text"))
         .filter(F.col("text") != "")
         .select("source_file", "line_no", csv_fields(F.col("text")).alias("f"))
@@ -120,6 +131,26 @@ def load_panel(lines: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     )
 
 
+def fill_gaps(panel: DataFrame) -> DataFrame:
+    """Yearly series without inner gaps: ``indicator_code, country_code, year, value, filled``.
+
+    Each series runs from its first to its last observed year, also over years that no file
+    has.  A missing value lies on the straight line between the observed ones around it;
+    observed values stay as they are, and nothing is added before the first or after the last.
+    """
+    next_ = Window.partitionBy(*SERIES).orderBy("year")
+    observed = panel.filter(F.col("value").isNotNull()).select(
+        *SERIES, F.col("year").alias("y0"), F.col("value").alias("v0"),
+        F.lead("year").over(next_).alias("y1"), F.lead("value").over(next_).alias("v1"),
+    )
+    upto = F.greatest(F.coalesce(F.col("y1") - 1, F.col("y0")), F.col("y0"))
+    years = observed.select("*", F.explode(F.sequence("y0", upto)).alias("year"))
+    filled = F.col("year") > F.col("y0")
+    part = (F.col("year") - F.col("y0")) / (F.col("y1") - F.col("y0"))
+    value = F.when(filled, F.col("v0") + (F.col("v1") - F.col("v0")) * part).otherwise(F.col("v0"))
+    return years.select(*SERIES, "year", value.alias("value"), filled.alias("filled"))
+
+
 def exclude_aggregates(panel: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows whose country_code is no aggregate code (NULL codes are kept)."""
     return exclude_keys(panel, "country_code", codes, "code")
@@ -318,6 +349,23 @@ def coverage(panel: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
+def printed_metrics(panel: DataFrame, country: str | None = None, n: int = 10) -> DataFrame:
+    """The recent metrics of each series as text, optionally of one country (any case).
+
+    ``indicator_code, country_code, country, period`` and the mean, median and growth rate as
+    percentages with three places.
+    """
+    own = panel if country is None else _named(panel, country)
+    names = own.groupBy(*SERIES).agg(F.min("country").alias("country"))
+    cagr = F.when(~F.isnan("cagr"), F.col("cagr") * 100)
+    return _series_join(series_summary(last_observations(own, n)), names).select(
+        *SERIES, "country", F.concat_ws(" - ", "first_year", "last_year").alias("period"),
+        percent_label(F.col("mean_value")).alias("mean_label"),
+        percent_label(F.col("median_value")).alias("median_label"),
+        percent_label(cagr).alias("cagr_label"),
+    )
+
+
 def country_report(panel: DataFrame, codes: DataFrame, n: int = 10,
                    start: int = 2012, end: int = 2022) -> DataFrame:
     """Per real-country series: recent statistics, growth and growth ranks (NULL if none)."""
@@ -332,12 +380,13 @@ def country_report(panel: DataFrame, codes: DataFrame, n: int = 10,
     )
 
 
-def indicator_job(lines: DataFrame, codes: DataFrame, output: str, prefix: str = FILE_PREFIX) -> DataFrame:
+def indicator_job(lines: DataFrame, codes: DataFrame, output: str, prefix: str = FILE_PREFIX,
+                  country: str | None = None, benchmark: str = "LAC") -> DataFrame:
     """The whole indicator job.
 
-    Loads the downloads into ``output/panel``, writes the benchmark comparison and the
-    top-10 growth lists under ``output``, and returns the per-country report (also
-    written).
+    Loads the downloads into ``output/panel``, writes the comparison with the ``benchmark``
+    region, the printed metrics (of one ``country`` if given) and the top-10 growth lists
+    under ``output``, and returns the per-country report (also written).
     """
     spark = lines.sparkSession
     # The panel is written once and read back, so the downloads are parsed a single time
@@ -346,7 +395,8 @@ def indicator_job(lines: DataFrame, codes: DataFrame, output: str, prefix: str =
     panel = spark.read.parquet(f"{output}/panel")
     excluded = exclude_aggregates(panel, codes)
     growth = growth_between(excluded)
-    benchmark_comparison(panel).write.mode("overwrite").parquet(f"{output}/benchmark_comparison")
+    printed_metrics(panel, country).write.mode("overwrite").parquet(f"{output}/printed_metrics")
+    benchmark_comparison(panel, benchmark).write.mode("overwrite").parquet(f"{output}/benchmark_comparison")
     top_growth(growth, "abs").write.mode("overwrite").parquet(f"{output}/top_absolute_growth")
     top_growth(growth, "rel").write.mode("overwrite").parquet(f"{output}/top_relative_growth")
     report = country_report(panel, codes)

@@ -158,3 +158,16 @@ LEFT JOIN m ON s.indicator_code IS NOT DISTINCT FROM m.indicator_code
 LEFT JOIN g ON s.indicator_code IS NOT DISTINCT FROM g.indicator_code
            AND s.country_code IS NOT DISTINCT FROM g.country_code
 """
+
+FILLED_SERIES_SQL = f"""
+WITH o AS (
+  SELECT indicator_code, country_code, year, value,
+    lead(year) OVER w AS next_year, lead(value) OVER w AS next_value
+  FROM ({INDICATOR_PANEL_SQL}) WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY indicator_code, country_code ORDER BY year)
+)
+SELECT indicator_code, country_code, y::INTEGER AS year,
+  CASE WHEN y = year THEN value ELSE value + (next_value - value) * (y - year) / (next_year - year) END AS value,
+  y > year AS filled
+FROM o, unnest(range(year, coalesce(next_year, year + 1))) t(y)
+"""

@@ -56,18 +56,18 @@ def url_target(url: Column) -> Column:
 # ---------------------------------------------------------------- robots.txt
 
 
-def _rule_lines(robots: DataFrame) -> DataFrame:
-    """Each host's robots.txt as the rule lines of its groups.
-
-    ``host, group_no, agents, pos, kind, value``.  Bodies of fetches with status 400
-    or above are not parsed.  Lines split at CR, LF or CRLF; an empty line ends the
-    current group; text from '#' is a comment; field names are case-insensitive.
-    Consecutive User-agent lines open one group, a User-agent line after rules opens a new
-    one; Allow, Disallow, Crawl-delay and Request-rate are rule lines.  A group ended before
-    any rule line is dropped, as are rule lines outside any group.
+def _groups(robots: DataFrame, *by: str) -> DataFrame:
+    """The groups of each robots.txt: ``by..., group_no, agents, lines``, in one pass over its text.
+
+    Bodies of fetches with status 400 or above are not parsed.  Lines split at CR, LF or CRLF;
+    an empty line ends the current group; text from '#' is a comment; field names are
+    case-insensitive.  Consecutive User-agent lines open one group, a User-agent line after
+    rules opens a new one; Allow, Disallow, Crawl-delay and Request-rate are rule lines
+    (``lines`` has their pos, kind and value).  A group ended before any rule line is dropped,
+    as are rule lines outside any group.
     """
     lines = robots.filter(F.col("status") < 400).select(
-        "host", F.posexplode(F.split(F.col("body"), r"\r\n|\r|\n")).alias("pos", "raw")
+        *by, F.posexplode(F.split(F.col("body"), r"\r\n|\r|\n")).alias("pos", "raw")
     )
     content = strip_space(F.regexp_replace(F.col("raw"), "#.*", ""))
     parts = F.split(content, ":", 2)
@@ -81,9 +81,9 @@ def _rule_lines(robots: DataFrame) -> DataFrame:
         .when(key == "disallow", F.lit("disallow"))
         .when(key.isin("crawl-delay", "request-rate"), F.lit("delay"))
     )
-    typed = lines.select("host", "pos", kind.alias("kind"), value.alias("value"))
-    before = Window.partitionBy("host").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("host").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    typed = lines.select(*by, "pos", kind.alias("kind"), value.alias("value"))
+    before = Window.partitionBy(*by).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*by).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     last_blank = F.max(F.when(F.col("kind") == "blank", F.col("pos"))).over(before)
     last_ua = F.max(F.when(F.col("kind") == "ua", F.col("pos"))).over(before)
     prev_kind = F.last("kind", ignorenulls=True).over(before)
@@ -93,21 +93,29 @@ def _rule_lines(robots: DataFrame) -> DataFrame:
         ((F.col("kind") == "ua") & (prev_kind.isNull() | (prev_kind != "ua"))).alias("opens"),
     ).withColumn("group_seq", F.sum(F.col("opens").cast("int")).over(upto))
 
-    rule_lines = staged.filter(F.col("kind").isin("allow", "disallow", "delay") & F.col("in_group"))
-    kept = rule_lines.select("host", "group_seq").distinct().withColumn(
-        "group_no",
-        F.dense_rank().over(Window.partitionBy("host").orderBy("group_seq")).cast("int"),
-    )
-    agents = (
-        staged.filter(F.col("kind") == "ua")
-        .groupBy("host", "group_seq")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("_a"))
-        .select("host", "group_seq", F.col("_a.value").alias("agents"))
-    )
+    line = F.struct("pos", "kind", "value")
+    is_rule = F.col("kind").isin("allow", "disallow", "delay") & F.col("in_group")
     return (
-        rule_lines.join(kept, ["host", "group_seq"])
-        .join(agents, ["host", "group_seq"])
-        .select("host", "group_no", "agents", "pos", "kind", "value")
+        staged.groupBy(*by, "group_seq")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("kind") == "ua", line))).alias("agents"),
+            F.sort_array(F.collect_list(F.when(is_rule, line))).alias("lines"),
+        )
+        .filter(F.size("lines") > 0)
+        .select(
+            *by,
+            F.row_number().over(Window.partitionBy(*by).orderBy("group_seq")).cast("int").alias("group_no"),
+            F.col("agents.value").alias("agents"),
+            "lines",
+        )
+    )
+
+
+def _path_rules(lines: Column) -> Column:
+    """The allow and disallow lines of a group; an empty Disallow allows everything."""
+    return F.transform(
+        F.filter(lines, lambda r: r["kind"] != "delay"),
+        lambda r: F.struct(((r["kind"] == "allow") | (r["value"] == "")).alias("allow"), r["value"].alias("path")),
     )
 
 
@@ -115,50 +123,55 @@ def robots_rules(robots: DataFrame) -> DataFrame:
     """Each host's robots.txt as ordered groups of rules.
 
     ``host, group_no, agents, rule_no, allow, path``, from the allow and disallow lines of
-    :func:`_rule_lines`.  An empty Disallow allows everything.
+    :func:`_groups`.
     """
-    return _rules(_rule_lines(robots))
-
-
-def _rules(rule_lines: DataFrame) -> DataFrame:
-    by_place = Window.partitionBy("host", "group_no").orderBy("pos")
-    allow = (F.col("kind") == "allow") | (F.col("value") == "")
-    return rule_lines.filter(F.col("kind") != "delay").select(
-        "host", "group_no", "agents", F.row_number().over(by_place).cast("int").alias("rule_no"),
-        allow.alias("allow"), F.col("value").alias("path"),
+    return _groups(robots, "host").select(
+        "host", "group_no", "agents", F.posexplode(_path_rules(F.col("lines"))).alias("pos", "rule")
+    ).select(
+        "host", "group_no", "agents", (F.col("pos") + 1).cast("int").alias("rule_no"), "rule.allow", "rule.path"
     )
 
 
-def host_policies(robots: DataFrame, agent: str = USER_AGENT) -> DataFrame:
+def host_policies(robots: DataFrame, agent: str = USER_AGENT, by: tuple[str, ...] = ("host",)) -> DataFrame:
     """One row per host: its robots status and the ordered rules that apply to ``agent``.
 
     The chosen group is the first group without '*' naming an agent contained in the
-    agent's token, else the first '*' group.  ``rules`` is NULL when no group applies.
+    agent's token, else the first '*' group.  ``rules`` is NULL when no group applies.  ``by``
+    names the columns that tell policies apart, for tables with several readings of a host.
     """
     token = agent_token(agent)
-    rule_lines = _rule_lines(robots)
-    rules = _rules(rule_lines)
-    # a group may apply though it holds no rule for paths
-    groups = rule_lines.select("host", "group_no", "agents").distinct()
     star = F.array_contains("agents", "*")
     named = F.exists("agents", lambda a: F.instr(F.lit(token), F.lower(a)) > 0)
-    chosen = groups.groupBy("host").agg(
-        F.coalesce(
-            F.min(F.when(~star & named, F.col("group_no"))),
-            F.min(F.when(star, F.col("group_no"))),
-        ).alias("group_no")
+    rules = F.transform(
+        _path_rules(F.col("lines")),
+        lambda r: F.struct(r["allow"].alias("allow"), _decoded(F.regexp_replace(r["path"], r"^([^?]*)\?$", "$1")).alias("prefix")),
     )
-    target = F.regexp_replace("path", r"^([^?]*)\?$", "$1")
-    chosen_rules = (
-        rules.join(chosen, ["host", "group_no"])
-        .groupBy("host")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("rule_no", "allow", _decoded(target).alias("prefix")))
-            ).alias("rules")
-        )
+    group = F.struct("group_no", rules.alias("rules"))
+    chosen = _groups(robots, *by).groupBy(*by).agg(
+        F.coalesce(F.min(F.when(~star & named, group)), F.min(F.when(star, group))).alias("chosen")
+    )
+    return robots.select(*by, "status").join(chosen, list(by), "left").select(*by, "status", F.col("chosen.rules").alias("rules"))
+
+
+def _allows(url: Column, known: Column, status: Column, rules: Column) -> Column:
+    """The verdict of a policy on a URL; without a known policy everything is allowed."""
+    target = url_target(url)
+    first_match = F.get(F.filter(rules, lambda r: F.startswith(target, r["prefix"])), 0)
+    return (
+        F.when(~known, F.lit(True))
+        .when(status.isin(401, 403) | status.between(500, 599), F.lit(False))
+        .when(status.between(400, 499), F.lit(True))
+        .when(rules.isNull(), F.lit(True))
+        .otherwise(F.coalesce(first_match["allow"], F.lit(True)))
     )
-    return robots.select("host", "status").join(chosen_rules, "host", "left")
+
+
+def with_verdicts(pages: DataFrame, policies: DataFrame) -> DataFrame:
+    """``pages`` with ``allowed``, from the policies that :func:`host_policies` gives."""
+    known = policies.select(F.col("host").alias("_host"), F.col("status").alias("_rstatus"), "rules")
+    joined = pages.join(known, url_host(F.col("url")) == F.col("_host"), "left")
+    allowed = _allows(F.col("url"), F.col("_host").isNotNull(), F.col("_rstatus"), F.col("rules"))
+    return joined.withColumn("allowed", allowed).drop("_host", "_rstatus", "rules")
 
 
 def robots_verdicts(pages: DataFrame, robots: DataFrame, agent: str = USER_AGENT) -> DataFrame:
@@ -168,21 +181,31 @@ def robots_verdicts(pages: DataFrame, robots: DataFrame, agent: str = USER_AGENT
     allowed.  Otherwise the first rule of the chosen group whose prefix starts the URL
     path (and query) decides; no group or no matching rule: allowed.
     """
-    policies = host_policies(robots, agent).select(
-        F.col("host").alias("_host"), F.col("status").alias("_rstatus"), "rules"
+    return with_verdicts(pages, host_policies(robots, agent))
+
+
+def verdicts_at_fetch(pages: DataFrame, history: DataFrame, agent: str = USER_AGENT) -> DataFrame:
+    """``page_id, policy_fetched_at, allowed``: each fetch under the policy then in force.
+
+    ``history`` has every reading of each host's robots.txt.  A reading holds from its
+    ``fetched_at`` until the next one of its host, so a page meets one reading at most and is
+    joined to it by host and time; no page moves for its host's sake where the policies are
+    small enough to broadcast, and a host with most of the pages is split up otherwise.
+    Before a host's first reading everything is allowed.
+    """
+    readings = history.dropDuplicates(["host", "fetched_at"])
+    until = F.lead("fetched_at").over(Window.partitionBy("host").orderBy("fetched_at"))
+    policies = host_policies(readings, agent, ("host", "fetched_at")).select(
+        F.col("host").alias("_host"), F.col("fetched_at").alias("policy_fetched_at"), until.alias("_until"),
+        F.col("status").alias("_rstatus"), "rules",
     )
-    joined = pages.join(policies, url_host(F.col("url")) == F.col("_host"), "left")
-    target = url_target(F.col("url"))
-    first_match = F.get(F.filter("rules", lambda r: F.startswith(target, r["prefix"])), 0)
-    rs = F.col("_rstatus")
-    allowed = (
-        F.when(F.col("_host").isNull(), F.lit(True))
-        .when(rs.isin(401, 403) | rs.between(500, 599), F.lit(False))
-        .when(rs.between(400, 499), F.lit(True))
-        .when(F.col("rules").isNull(), F.lit(True))
-        .otherwise(F.coalesce(first_match["allow"], F.lit(True)))
+    at = F.col("fetched_at")
+    in_force = (at >= F.col("policy_fetched_at")) & (F.col("_until").isNull() | (at < F.col("_until")))
+    joined = pages.select("page_id", "url", "fetched_at").join(
+        policies, (url_host(F.col("url")) == F.col("_host")) & in_force, "left"
     )
-    return joined.withColumn("allowed", allowed).drop("_host", "_rstatus", "rules")
+    allowed = _allows(F.col("url"), F.col("_host").isNotNull(), F.col("_rstatus"), F.col("rules"))
+    return joined.select("page_id", "policy_fetched_at", allowed.alias("allowed"))
 
 
 # ---------------------------------------------------------------- status and prices
@@ -275,12 +298,13 @@ def extract_prices(pages: DataFrame) -> DataFrame:
     return c.select("page_id", price.alias("price"), strategy.alias("strategy"))
 
 
-def checked_pages(pages: DataFrame, robots: DataFrame, agent: str = USER_AGENT) -> DataFrame:
+def checked_pages(pages: DataFrame, policies: DataFrame) -> DataFrame:
     """Every page with its price, strategy and the first failed check (``reason``).
 
-    Markup is parsed only for pages that passed the robots and status checks.
+    ``policies`` come from :func:`host_policies`.  Markup is parsed only for pages that
+    passed the robots and status checks.
     """
-    v = robots_verdicts(pages, robots, agent)
+    v = with_verdicts(pages, policies)
     ok = F.col("allowed") & is_successful(F.col("status"))
     c = with_candidates(v, F.when(ok, F.col("html")))
     price, strategy = chosen_price(F.col("cand"))
@@ -306,7 +330,7 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def page_prices(pages: DataFrame, robots: DataFrame, agent: str = USER_AGENT) -> tuple[DataFrame, DataFrame]:
     """The whole price job as (prices, rejects)."""
-    return split_checked(checked_pages(pages, robots, agent))
+    return split_checked(checked_pages(pages, host_policies(robots, agent)))
 
 
 def latest_price_per_url(prices: DataFrame) -> DataFrame:
@@ -347,9 +371,79 @@ def price_labels(prices: DataFrame) -> DataFrame:
     return prices.select("page_id", "price", usd_label(F.col("price")).alias("label"))
 
 
+def asset_of(url: Column) -> Column:
+    """The asset that a URL names: the path segment after the first 'currencies', else NULL."""
+    segments = F.split(F.regexp_extract(url, _URL_PATH, 1), "/")
+    place = F.array_position(segments, "currencies").cast("int")
+    return F.when(place > 0, F.nullif(F.get(segments, place), F.lit("")))
+
+
+def price_history(prices: DataFrame) -> DataFrame:
+    """Per asset and day: ``n_prices, low, high, close`` and the change since the last priced day.
+
+    The close is the price fetched last (ties: larger page id).  Days are aggregated first, so
+    the window over an asset holds one row per day, however many pages it has.
+    """
+    days = (
+        prices.select("page_id", "fetched_at", "price", asset_of(F.col("url")).alias("asset"))
+        .filter(F.col("asset").isNotNull())
+        .groupBy("asset", F.to_date("fetched_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_prices"), F.min("price").alias("low"), F.max("price").alias("high"),
+            F.max_by("price", F.struct("fetched_at", "page_id")).alias("close"),
+        )
+    )
+    last = F.lag("close").over(Window.partitionBy("asset").orderBy("day"))
+    return days.withColumn("_last", last).select(
+        "asset", "day", "n_prices", "low", "high", "close",
+        F.when(F.col("_last") != 0, 100 * (F.col("close") - F.col("_last")) / F.col("_last")).alias("change_pct"),
+    )
+
+
+def exact_medians(values: DataFrame, key: str, value: str, accuracy: int = 1000) -> DataFrame:
+    """``key, median``: the exact median of each key's values, for groups of any size.
+
+    Approximate quantiles on either side of the middle, with their known error, enclose the
+    median.  Values below them are only counted; those between them, a few thousandths of a
+    group, are counted per distinct value and searched for the middle ranks.  All counting
+    combines map-side, so no group is gathered anywhere.  NULL keys and values take no part.
+    """
+    rows = values.select(F.col(key).alias("_k"), F.col(value).alias("_v")).dropna()
+    margin = 3 / accuracy
+    bounds = F.percentile_approx("_v", [0.5 - margin, 0.5 + margin], accuracy)
+    ends = rows.groupBy("_k").agg(bounds.alias("_ends"), F.count(F.lit(1)).alias("_n"))
+    low, high = F.get("_ends", 0), F.get("_ends", 1)
+    placed = (
+        rows.join(ends, "_k").filter(F.col("_v") <= high)
+        .groupBy("_k", "_n", F.when(F.col("_v") >= low, F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_times"))
+    )
+    # NULL, the values below the bounds, comes first
+    upto = F.sum("_times").over(Window.partitionBy("_k").orderBy(F.col("_v").asc_nulls_first()))
+    first, second = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    ranked = placed.withColumn("_upto", upto)
+    return ranked.groupBy("_k").agg(
+        ((F.min(F.when(F.col("_upto") >= first, F.col("_v"))) + F.min(F.when(F.col("_upto") >= second, F.col("_v")))) / 2).alias("median")
+    ).select(F.col("_k").alias(key), "median")
+
+
+def suspect_prices(prices: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Prices more than ``factor`` times their asset's median price, or less than it over ``factor``."""
+    priced = prices.select("page_id", asset_of(F.col("url")).alias("asset"), "strategy", "price").filter(F.col("asset").isNotNull())
+    usual = exact_medians(priced, "asset", "price").withColumnRenamed("median", "usual_price")
+    far = (F.col("price") > factor * F.col("usual_price")) | (F.col("price") < F.col("usual_price") / factor)
+    return priced.join(usual, "asset").filter(far).select("page_id", "asset", "strategy", "price", "usual_price")
+
+
+def stored_policies(robots: DataFrame, path: str, agent: str = USER_AGENT) -> DataFrame:
+    """The hosts' policies, parsed once and kept at ``path``."""
+    host_policies(robots, agent).write.mode("overwrite").parquet(path)
+    return robots.sparkSession.read.parquet(path)
+
+
 def price_job(pages: DataFrame, robots: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Run the price job and write ``prices`` and ``rejects`` under ``output``."""
-    checked = checked_pages(pages, robots)
+    """Run the price job and write ``policies``, ``prices`` and ``rejects`` under ``output``."""
+    policies = stored_policies(robots, f"{output}/policies")
+    checked = checked_pages(pages, policies)
     checked.write.mode("overwrite").parquet(f"{output}/checked")
     stored = pages.sparkSession.read.parquet(f"{output}/checked")
     prices, rejects = split_checked(stored)

@@ -76,6 +76,21 @@ def film_summary(reviews: DataFrame, start: str = CUTOFF) -> DataFrame:
     return rating_summary(best_per_key(since(reviews, start)))
 
 
+def critic_agreement(best: DataFrame) -> DataFrame:
+    """Per film: ``n_critics`` and ``score_stddev``, how far their best scores lie apart.
+
+    Each critic counts once, with their highest score for the film.  The sample standard
+    deviation is NULL for a single critic and exactly 0 when all scores are equal.
+    """
+    critics = best.filter(F.col("score").isNotNull()).groupBy("film_id", "critic").agg(F.max("score").alias("score"))
+    films = critics.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n_critics"), F.stddev_samp("score").alias("_spread"),
+        (F.min("score") == F.max("score")).alias("_equal"),
+    )
+    spread = F.when(F.col("n_critics") > 1, F.when(F.col("_equal"), F.lit(0.0)).otherwise(F.col("_spread")))
+    return films.select("film_id", "n_critics", spread.alias("score_stddev"))
+
+
 def distinct_catalog(catalog: DataFrame) -> DataFrame:
     """The catalog with identical repeated rows counted once."""
     return catalog.select("film_id", "title", "release_year", "genre").distinct()

@@ -59,3 +59,9 @@ SELECT genre, rank::INTEGER AS rank, film_id, title, avg_score, n_reviews FROM (
 RELEASE_YEAR_PARTITION_COUNTS_SQL = f"""
 SELECT release_year, count(*)::BIGINT AS n_rows FROM ({REVIEW_INTEGRATION_SQL}) GROUP BY release_year
 """
+
+CRITIC_AGREEMENT_SQL = f"""
+SELECT film_id, count(*) AS n_critics, stddev_samp(score) AS score_stddev FROM (
+  SELECT film_id, critic, max(score) AS score FROM ({BEST_REVIEW_PER_KEY_SQL}) WHERE score IS NOT NULL GROUP BY film_id, critic)
+GROUP BY film_id
+"""

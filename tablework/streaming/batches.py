@@ -1,9 +1,8 @@
-"""Idempotent micro-batch writes and keyed merges for the streaming jobs.
+"""Idempotent micro-batch writes for the streaming jobs.
 
-Structured Streaming may run a micro-batch again after a failure.  Every write here is
-keyed by what the batch contains, so running it twice leaves the same files: appended
-rows are written into a ``batch_id`` partition with dynamic partition overwrite, and keyed
-tables are merged bucket by bucket with a maximum, which is idempotent.
+Structured Streaming may run a micro-batch again after a failure.  Appended rows are written
+into a ``batch_id`` partition with dynamic partition overwrite, so running a batch twice leaves
+the same files.  Keyed tables are in :mod:`tablework.streaming.keyed`.
 """
 
 from __future__ import annotations
@@ -36,50 +35,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop(BATCH_COLUMN)
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    """Stable bucket number of a key, used to rewrite only the touched part of a table."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def merge_max(
-    spark: SparkSession,
-    target: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    schema: str,
-    buckets: int = 64,
-    bucket_keys: Sequence[str] | None = None,
-) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``target``, keeping the larger ``value``.
-
-    New keys are inserted; an existing key's value is replaced when the update is higher
-    (any value beats NULL).  Only buckets that receive updates are read and rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so the rewrite
-    never reads the files it replaces.  Merging the same updates again changes nothing.
-    ``bucket_keys`` (default: the keys) decides which rows share a bucket.  Returns the
-    merged rows of the touched buckets.
-    """
-    upd = updates.withColumn("bucket", bucket_of(bucket_keys or keys, buckets))
-    touched = upd.select("bucket").distinct()
-    try:
-        current = spark.read.schema(f"{schema}, bucket int").parquet(target)
-        current = current.join(F.broadcast(touched), "bucket", "left_semi")
-        rows = current.unionByName(upd.select(*current.columns))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        rows = upd
-    merged = rows.groupBy("bucket", *keys).agg(F.max(value).alias(value)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-    return merged
-
-
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

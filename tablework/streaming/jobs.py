@@ -18,13 +18,8 @@ from tablework.plans import flights as fl
 from tablework.plans import indicators as ind
 from tablework.plans import prices as pr
 from tablework.plans import reviews as rv
-from tablework.streaming.batches import (
-    bucket_of,
-    merge_max,
-    read_batches,
-    run_stream,
-    write_batch,
-)
+from tablework.streaming.batches import read_batches, run_stream, write_batch
+from tablework.streaming.keyed import merge_max, read_keyed, replace_buckets
 
 FLIGHT_ROWS = (
     "source_file string, line_no int, year int, day int, origin string, dest string, "
@@ -105,19 +100,21 @@ def read_indicator_load(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- reviews
 
 
-def merge_reviews(spark: SparkSession, batch: DataFrame, target: str, buckets: int = 64) -> DataFrame:
+def merge_reviews(batch: DataFrame, target: str, buckets: int = 64) -> list[int]:
     """Merge a batch of raw reviews into the best-score table (bucketed by film)."""
     updates = rv.best_per_key(rv.since(batch))
-    return merge_max(
-        spark, target, updates, rv.REVIEW_KEY, "score", BEST_ROWS, buckets, ["film_id"]
-    )
+    return merge_max(target, updates, rv.REVIEW_KEY, "score", BEST_ROWS, buckets, ["film_id"])
 
 
 def review_upsert(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
-    """Merge arriving review batches into the keyed best-score table."""
+    """Merge arriving review batches into the keyed best-score table.
+
+    Stopped at any moment and started again, the job goes on with the first batch that the
+    table does not hold yet.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_reviews(batch.sparkSession, batch, target, buckets)
+        merge_reviews(batch, target, buckets)
 
     return run_stream(stream, handle, checkpoint)
 
@@ -130,34 +127,26 @@ def review_summary(stream: DataFrame, output: str, checkpoint: str, buckets: int
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = merge_reviews(spark, batch, f"{output}/best", buckets)
-        summary = rv.rating_summary(merged.drop("bucket")).withColumn(
-            "bucket", bucket_of(["film_id"], buckets)
-        )
-        (
-            summary.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{output}/summary")
-        )
+        touched = merge_reviews(batch, f"{output}/best", buckets)
+        if touched:
+            best = read_keyed(batch.sparkSession, f"{output}/best", BEST_ROWS, touched)
+            replace_buckets(rv.rating_summary(best), f"{output}/summary", ["film_id"], buckets)
 
     return run_stream(stream, handle, checkpoint)
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A bucketed table written by the merges, without its bucket column."""
-    return spark.read.schema(f"{schema}, bucket int").parquet(path).drop("bucket")
-
-
 # ---------------------------------------------------------------- prices
 
 
 def page_prices(stream: DataFrame, robots: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Extract prices of arriving fetched pages; rejects are written beside them."""
+    """Extract prices of arriving fetched pages; rejects are written beside them.
+
+    The robots policies are parsed once for each start of the stream.
+    """
+    policies = pr.stored_policies(robots, f"{output}/policies")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = pr.checked_pages(batch, robots).persist()
+        checked = pr.checked_pages(batch, policies).persist()
         prices, rejects = pr.split_checked(checked)
         write_batch(prices, f"{output}/prices", batch_id)
         write_batch(rejects, f"{output}/rejects", batch_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Declared schemas of the input tables, so no inference pass runs and types are fixed.
 SCHEMAS = {
     "flight_lines": "source_file string, line_no int, line string, arrived_at timestamp_ntz",
+    "flight_timed_lines": "source_file string, line_no int, line string, arrived_at timestamp_ntz",
     "film_catalog": "film_id bigint, title string, release_year bigint, genre string",
     "film_reviews": (
         "film_id bigint, critic string, score double, review_date string, "
@@ -22,6 +23,7 @@ SCHEMAS = {
         "page_id bigint, url string, fetched_at timestamp_ntz, status int, html string"
     ),
     "robots_files": "host string, status int, body string, fetched_at timestamp_ntz",
+    "robots_history": "host string, status int, body string, fetched_at timestamp_ntz",
 }
 
 

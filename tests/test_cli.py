@@ -11,7 +11,7 @@ def test_flights_command(spark, sf0001, tmp_path):
     out = str(tmp_path / "flights")
     cli.main(["flights", "--lines", os.path.join(sf0001, "flight_lines.parquet"), "--output", out])
     assert spark.read.parquet(f"{out}/valid").count() > 0
-    assert spark.read.parquet(f"{out}/top_routes").count() == 10
+    assert spark.read.parquet(f"{out}/reports").where("report = 'top_routes'").count() == 10
 
 
 def test_reviews_command(spark, sf0001, tmp_path):

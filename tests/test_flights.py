@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tablework.jobs import flights as J
 from tablework.plans import flights as fl
 from tablework.plans import flights_sql as S
+from tablework.plans.late_risk import late_risk
+from tablework.sources.lines import read_text_lines
 from tablework.sources.parquet import partition_counts, write_partitioned
+from tablework.tables import SCHEMAS, table
 from tests.conftest import duck, same_rows
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -137,6 +140,8 @@ def test_validity_does_not_depend_on_projection(spark):
         (J.hub_reachability, S.HUB_REACHABILITY_SQL),
         (J.flight_month_partition_write, S.MONTH_PARTITION_COUNTS_SQL),
         (J.flight_csv_ingest, S.VALID_FLIGHT_ROWS_SQL),
+        (J.airport_on_time_performance, S.AIRPORT_SCORECARD_SQL),
+        (J.flight_repeat_deliveries, S.REPEAT_DELIVERIES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -179,3 +184,56 @@ def test_partitioned_write_replaces(spark, tmp_path):
     assert counts == {5: 3, 6: 4}
     back = spark.read.parquet(out).filter(F.col("month") == 6)
     assert "PartitionFilters: [isnotnull(month" in back._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_files_read_in_splits_give_the_same_reports(spark, sf0001, tmp_path):
+    lines = table(spark, sf0001, "flight_lines").select("source_file", "line_no", "line").toPandas()
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for name, file in lines.sort_values("line_no").groupby("source_file"):
+        (raw / name).write_text("".join(line + "\n" for line in file.line), newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = read_text_lines(spark, str(raw))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = read.select("source_file", "line_no", "line").toPandas()
+    key = ["source_file", "line_no"]
+    assert got.sort_values(key).values.tolist() == lines.sort_values(key).values.tolist()
+    out = fl.flight_job(read, str(tmp_path / "out"))
+    same_rows(out["reports"].collect(), duck(sf0001, S.RUN_REPORTS_SQL), rel=1e-6)
+    same_rows(out["quarantine"].collect(), duck(sf0001, S.CORRUPT_FLIGHT_LINES_SQL))
+
+
+def test_repeats_of_one_row(spark):
+    rows = [HEADER, *["2024,1,1,AAA,,5,,0"] * 38, '2024,1,1,"AAA",,5,,0\r', "2024,1,1,AAA,,5,0,0"]
+    got = fl.repeat_deliveries(lines_df(spark, {"a.csv": rows})).collect()
+    assert len(got) == 38 and {(r.first_file, r.first_line_no) for r in got} == {("a.csv", 2)}
+
+
+def timed_df(spark, rows):
+    return spark.createDataFrame([("t.csv", i + 2, line, None) for i, line in enumerate(rows)], SCHEMAS["flight_timed_lines"])
+
+
+def test_delays_by_hour(spark):
+    times = ["5", "0059", "630", "0630", "2400", "1275", "-5", "", "6:30"]
+    got = fl.delay_by_hour(timed_df(spark, [f"2025,1,1,A,B,{i},,0,{t}" for i, t in enumerate(times)])).collect()
+    assert {(r.hour, r.n_flights, r.avg_dep_delay, r.avg_arr_delay) for r in got} == {
+        (0, 2, 0.5, None), (6, 2, 2.5, None), (None, 4, 5.5, None),
+    }
+
+
+def test_late_risk_learns_from_earlier_months_only(spark):
+    # made-up flights: late in the evening, punctual in the morning
+    past = [f"2025,{m},{d},A,B,0,{30 * (h > 1200)},0,{h}" for m in (1, 2) for d in range(1, 20) for h in (700, 2100)]
+    past += ["2025,1,5,A,B,0,40,0,700", "2025,1,5,A,B,0,0,0,2100", "2025,,5,A,B,0,0,0,2100"]
+    later = ["2025,3,1,A,B,0,{0},0,700", "2025,3,1,A,B,0,,0,2100", "2025,4,31,Q,,,{0},,"]
+    risks = []
+    for delay in (0, 90):
+        got = late_risk(timed_df(spark, past + [line.format(delay) for line in later]), 2025, 3).orderBy("line_no").collect()
+        assert [r.late for r in got] == [delay > 15, None, delay > 15]
+        risks.append([r.risk for r in got])
+    assert risks[0] == risks[1] and risks[0][0] < 0.3 < 0.7 < risks[0][1]
+    alone = late_risk(timed_df(spark, [later[1]]), 2025, 3).first()
+    assert alone.risk == 0.5

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import decimal
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.functions.text import percent_label
 from tablework.jobs import indicators as J
 from tablework.plans import indicators as ind
 from tablework.plans import indicators_sql as S
@@ -106,6 +109,7 @@ def test_no_file_is_an_error(spark):
         (J.named_entity_vs_benchmark, S.NAMED_ENTITY_VS_BENCHMARK_SQL),
         (J.indicator_coverage, S.INDICATOR_COVERAGE_SQL),
         (J.indicator_reports, S.INDICATOR_REPORTS_SQL),
+        (J.indicator_gap_fill, S.FILLED_SERIES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -127,3 +131,36 @@ def test_year_quantiles_within_tolerance(spark, sf001):
             assert v in vs
             assert sum(x < v for x in vs) <= q * n + 0.01 * n + 1
             assert sum(x <= v for x in vs) >= q * n - 0.01 * n - 1
+
+
+def test_gaps_are_filled_between_observed_years(spark):
+    rows = [("A", "X", 2000, None), ("A", "X", 2001, 1.0), ("A", "X", 2002, None), ("A", "X", 2005, 5.0), ("A", "X", 2006, None),
+            ("A", None, 2001, 3.0), ("A", None, 2002, 4.0), ("B", "X", 2001, None)]
+    panel = spark.createDataFrame(rows, "indicator_code string, country_code string, year int, value double")
+    got = {(r.country_code, r.year): (r.value, r.filled) for r in ind.fill_gaps(panel).collect()}
+    assert got == {
+        ("X", 2001): (1.0, False), ("X", 2002): (2.0, True), ("X", 2003): (3.0, True), ("X", 2004): (4.0, True), ("X", 2005): (5.0, False),
+        (None, 2001): (3.0, False), (None, 2002): (4.0, False),
+    }
+
+
+def test_percentages_are_rounded_on_the_exact_value(spark):
+    draw = random.Random(1)
+    values = [0.0, -0.0001, 0.0005, 0.0625, 1.0005, 2.0015, -6.25, 4096.0005, 1e-300, 2.0**-22, 2.0**53 - 0.5]
+    values += [draw.uniform(-1, 1) * 10 ** draw.randint(-5, 12) for _ in range(500)] + [draw.randint(-(10**7), 10**7) / 2000 for _ in range(500)]
+    rows = spark.createDataFrame(list(enumerate(values + [None, math.nan, math.inf])), "i int, x double")
+    got = dict(rows.select("i", percent_label(F.col("x"))).collect())
+    with decimal.localcontext(prec=400):
+        for i, x in enumerate(values):
+            size = abs(decimal.Decimal(x)).quantize(decimal.Decimal("0.001"), decimal.ROUND_HALF_UP)
+            assert got[i] == f"{'-' if x < 0 else ''}{size}%"
+    assert [got[len(values) + i] for i in range(3)] == [None] * 3
+
+
+def test_printed_metrics_of_one_country(spark):
+    rows = file_rows("API_X.csv", [2001, 2002, 2004], [("Veloria", "VEL", [4, None, 9]), ("Other", "OTH", [1, 1, 1])])
+    panel = ind.load_panel(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert [tuple(r) for r in ind.printed_metrics(panel, "VELORIA").collect()] == [
+        ("IND.X", "VEL", "Veloria", "2001 - 2004", "6.500%", "6.500%", "125.000%")
+    ]
+    assert ind.printed_metrics(panel).count() == 2

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 import urllib.robotparser
 
 import pytest
@@ -141,3 +143,82 @@ def test_usd_label(spark):
     df = spark.createDataFrame([(67542.3,), (0.125,), (1234567.891,)], "p double")
     assert [r[0] for r in df.select(usd_label(F.col("p"))).collect()] == [
         "$67542.30 USD", "$0.13 USD", "$1234567.89 USD"]
+
+
+def test_verdicts_at_fetch_follow_the_policy_in_force(spark):
+    # made-up readings of one host: open, closed, failed, open again
+    day = dt.datetime(2025, 6, 1)
+    closed, opened = "User-agent: *\nDisallow: /\n", "User-agent: *\nAllow: /\n"
+    readings = [(10, 200, opened), (20, 200, closed), (30, 404, ""), (40, 403, ""), (50, 200, opened)]
+    history = spark.createDataFrame(
+        [("shop.test", status, body, day + dt.timedelta(days=d)) for d, status, body in readings * 2],
+        "host string, status int, body string, fetched_at timestamp_ntz",
+    )
+    pages = spark.createDataFrame(
+        [(d, "https://SHOP.test/a", day + dt.timedelta(days=d)) for d in range(5, 60, 5)] + [(99, "https://other.test/", day)],
+        "page_id bigint, url string, fetched_at timestamp_ntz",
+    )
+    got = {r.page_id: (r.policy_fetched_at and (r.policy_fetched_at - day).days, r.allowed) for r in pr.verdicts_at_fetch(pages, history).collect()}
+    assert got == {
+        5: (None, True), 10: (10, True), 15: (10, True), 20: (20, False), 25: (20, False), 30: (30, True), 35: (30, True),
+        40: (40, False), 45: (40, False), 50: (50, True), 55: (50, True), 99: (None, True),
+    }
+
+
+def test_verdicts_at_fetch_match_standard_library(spark, sf001):
+    got = {r.page_id: r for r in J.robots_verdicts_at_fetch(spark, sf001).collect()}
+    history = {}
+    for r in sorted(spark.read.parquet(f"{sf001}/robots_history.parquet").collect(), key=lambda r: r.fetched_at):
+        history.setdefault(r.host, []).append(r)
+    pages = spark.read.parquet(f"{sf001}/fetched_pages.parquet").select("page_id", "url", "fetched_at").collect()
+    assert len(got) == len(pages)
+    for p in pages:
+        known = [r for r in history.get(p.url.split("/")[2].lower(), []) if r.fetched_at <= p.fetched_at]
+        assert got[p.page_id].policy_fetched_at == (known[-1].fetched_at if known else None)
+        assert got[p.page_id].allowed == (not known or _stdlib_verdict(known[-1].status, known[-1].body, p.url))
+
+
+def test_policies_are_parsed_once(spark):
+    plan = pr.host_policies(robots_df(spark, ROBOTS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("posexplode") == 1
+
+
+def test_price_history_by_hand(spark):
+    t = dt.datetime(2025, 6, 1, 12)
+    rows = [
+        (1, "https://a.test/en/currencies/coin/?x=currencies", t, 4.0), (2, "https://b.test/currencies/coin", t, 2.0),
+        (3, "https://a.test/currencies/coin/", t.replace(hour=1), 9.0), (4, "https://a.test/currencies/coin/", t.replace(day=4), 0.0),
+        (5, "https://a.test/currencies/coin/", t.replace(day=9), 5.0), (6, "https://a.test/currencies//", t, 1.0), (7, "https://a.test/coin/", t, 1.0),
+    ]
+    prices = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp_ntz, price double")
+    got = [tuple(r) for r in pr.price_history(prices).orderBy("day").collect()]
+    assert got == [
+        ("coin", dt.date(2025, 6, 1), 3, 2.0, 9.0, 2.0, None), ("coin", dt.date(2025, 6, 4), 1, 0.0, 0.0, 0.0, -100.0),
+        ("coin", dt.date(2025, 6, 9), 1, 5.0, 5.0, 5.0, None),
+    ]
+
+
+def test_exact_medians_of_uneven_groups(spark):
+    draw = random.Random(3)
+    groups = {"most": [draw.lognormvariate(0, 2) for _ in range(40_001)], "ties": [1.0] * 500 + [2.0] * 500, "one": [7.0], "two": [1.0, 2.0]}
+    groups |= {f"g{n}": [draw.randint(0, 9) / 4 for _ in range(n)] for n in range(3, 60)}
+    groups["even"] = [float(i) for i in range(20_000)]
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("one", None), (None, 1.0)]
+    got = dict(pr.exact_medians(spark.createDataFrame(rows, "k string, v double"), "k", "v").collect())
+    assert got == {k: statistics.median(v) for k, v in groups.items()}
+
+
+def test_suspect_prices(spark):
+    t = dt.datetime(2025, 6, 1)
+    values = [1.0, 2.0, 4.0, 4.1, 0.9]
+    prices = spark.createDataFrame(
+        [(i, "https://a.test/currencies/c/", t, v, "text") for i, v in enumerate(values)] + [(9, "https://a.test/currencies/d/", t, 5.0, "meta")],
+        "page_id bigint, url string, fetched_at timestamp_ntz, price double, strategy string",
+    )
+    assert {tuple(r) for r in pr.suspect_prices(prices).collect()} == {(3, "c", "text", 4.1, 2.0), (4, "c", "text", 0.9, 2.0)}
+
+
+def test_successful_fetches(spark):
+    states = {1: 200, 2: 301, 3: 399, 4: 400, 5: 404, 6: 503, 7: 599, 8: 600, 9: None}
+    pages = spark.createDataFrame(list(states.items()), "page_id int, status int")
+    assert {r.page_id for r in pr.successful_fetches(pages).collect()} == {1, 2, 3, 8}

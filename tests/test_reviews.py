@@ -86,6 +86,7 @@ def test_dates_best_and_summary(spark):
         (J.films_without_reviews, S.FILMS_WITHOUT_REVIEWS_SQL),
         (J.reviews_of_unknown_films, S.REVIEWS_OF_UNKNOWN_FILMS_SQL),
         (J.genre_top_films, S.GENRE_TOP_FILMS_SQL),
+        (J.review_critic_agreement, S.CRITIC_AGREEMENT_SQL),
         (J.review_year_partition_write, S.RELEASE_YEAR_PARTITION_COUNTS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
