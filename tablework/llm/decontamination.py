@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablework.llm.storage import stored
+from tablework.llm.storage import stored, unused
 from tablework.llm.words import ALPHANUMERIC, LOWER, Texts, Words, mix, ngrams, slices, split_words
 
 WINDOW = 10
@@ -145,4 +145,6 @@ def _searched(shared, text_at: int):
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no run of words with ``benchmark``, with their own columns."""
-    return with_leaks(docs, benchmark, window).where("size(leaks.items) = 0").drop("leaks")
+    own = unused("own_leaks", docs)
+    clean = with_leaks(docs.withColumnRenamed("leaks", own), benchmark, window).where("size(leaks.items) = 0").drop("leaks")
+    return clean.withColumnRenamed(own, "leaks")

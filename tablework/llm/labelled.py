@@ -29,6 +29,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     n = known.count()
     draw = F.pmod(F.xxhash64("labelled_id", F.lit(11)), F.lit(1_000_000))
     known = known.where(draw < int(1_000_000 * min(1.0, most / max(n, 1))) + 1)
+    docs = docs.select("doc_id", "text")
     return docs.join(known, docs.doc_id == known.labelled_id).select(
         F.coalesce(docs.text, F.lit("")).alias("text"),
         F.col("label").cast("int").alias("label"),

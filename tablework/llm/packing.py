@@ -13,6 +13,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
-    """Token ids of a text by a tokenizer file; the strings of special tokens are plain text.
+    """Token ids of a text by a tokenizer file, without tokens that the text does not hold.
 
     A byte-level BPE file whose ids follow its merges is run by a faster library, with the
-    same ids.
+    same ids; texts that hold one of the file's added tokens are left to its own library.
     """
     spec = json.loads(tokenizer)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
@@ -48,18 +49,26 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
         and not model.get("ignore_merges")
         and all(vocab.get(m.replace(" ", "")) == 256 + i for i, m in enumerate(joined))
     )
-    if not in_order:
+
+    @lru_cache
+    def own_library() -> tokenizers.Tokenizer:
         plain = tokenizers.Tokenizer.from_str(tokenizer)
         plain.no_truncation()
         plain.no_padding()
-        plain.encode_special_tokens = True
-        return lambda text: np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return plain
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(own_library().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    if not in_order:
+        return encode
     others = [b for b in range(256) if b not in _PLAIN]
     byte_of = {chr(b): b for b in _PLAIN} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {t["content"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if t not in special}
     fast = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: fast.encode_to_numpy(text, disallowed_special=())
+    added = [t["content"] for t in spec.get("added_tokens", [])]
+    return lambda text: encode(text) if any(t in text for t in added) else fast.encode_to_numpy(text, disallowed_special=())
 
 
 def _pieces(tokenizer, capacity: int, end: int, with_ids: bool):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablework.llm.storage import stored
+from tablework.llm.storage import stored, unused
 from tablework.llm.words import SPACED, mix, ngrams, slices, split_words
 
 SHINGLE_WORDS, PASSAGE_WORDS, SIMILARITY = 5, 50, 0.8
@@ -301,14 +301,14 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     A document of which no word is left goes; all others stay, with all their columns.  Rows
     without a doc_id or text stay as they are, and so do further texts of a doc_id that has several.
     """
-    spans = _spans(docs).groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(
-        F.collect_set(F.struct("first_word", "stop_word")).alias("cut_spans")
-    )
+    cut = unused("cut", docs)
+    spans = _spans(docs).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first_word", "stop_word")).alias("spans"))
+    spans = spans.select(F.struct("doc_id", "text_hash", "spans").alias(cut))
     found = docs.join(
-        spans, (docs.doc_id == spans.cut_id) & (F.xxhash64(docs.text) == spans.cut_hash), "left"
+        spans, (F.col("doc_id") == F.col(f"{cut}.doc_id")) & (F.xxhash64("text") == F.col(f"{cut}.text_hash")), "left"
     )
-    rest = found.withColumn("text", _cut(F.col("text"), F.col("cut_spans")))
-    return rest.where(F.col("cut_id").isNull() | (F.col("text") != "")).select(*docs.columns)
+    rest = found.withColumn("text", _cut(F.col("text"), F.col(f"{cut}.spans")))
+    return rest.where(F.col(cut).isNull() | (F.col("text") != "")).select(*docs.columns)
 
 
 @F.pandas_udf(StringType())

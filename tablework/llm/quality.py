@@ -155,7 +155,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Quali
     sample = labelled_sample(docs, labels, "quality", most).select("text", "label", "part")
     fitted = (
         sample.mapInArrow(_sparse, "slots binary, label int, part int")
-        .coalesce(1)
+        # an exchange, so that only the features of the sample come to the one task
+        .repartition(1)
         .mapInArrow(fit, "weights binary, ratio binary, slope double, intercept double")
         .first()
     )

@@ -22,13 +22,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     object", "unknown tool", "missing FIELD", "unknown FIELD" or "type FIELD" (null counts as
     missing).  ``json`` is the turn as canonical JSON: no spaces, keys sorted at every
     depth, and without what is null or no JSON.
-    Where an identifier occurs several times, the first call (by turn, then by text) and the
-    smallest result count; rows without conv_id or call_id are left out, and calls without a
-    result stay, with a null result.
+    Exact repeats of a call are merged.  Where different calls of a conversation have one identifier,
+    the first (by turn, then by text) has the result and the step; the others stay, without
+    either and with the fault "repeated identifier".  Of several results the smallest counts; rows
+    without conv_id or call_id are left out, and calls without a result have a null one.
     """
     key = ["conv_id", "call_id"]
     row = F.struct("turn", "tool", "arguments", "after")
-    calls = calls.dropna(subset=key).groupBy(*key).agg(F.min(row).alias("c")).select(*key, "c.*")
+    every = calls.select(*key, row.alias("call")).dropna(subset=key).distinct()
+    firsts = every.groupBy(*key).agg(F.min("call").alias("first"))
+    calls = firsts.select(*key, "first.*")
     results = results.dropna(subset=key).groupBy(*key).agg(F.min("content").alias("result"))
 
     # each call points at one before it; the pointer moves twice as far in every round
@@ -56,7 +59,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     )
     tools = fields.groupBy("tool").agg(F.collect_list(F.struct("field", "type", "required")).alias("fields"))
     value = F.expr("try_parse_json(arguments)")
-    parsed = calls.withColumn("value", value).withColumn(
+    marked = every.join(firsts, key).select(*key, "call.*", F.col("call").eqNullSafe(F.col("first")).alias("is_first"))
+    parsed = marked.withColumn("value", value).withColumn(
         "given", F.when(F.expr("schema_of_variant(value) like 'OBJECT%'"), F.expr("try_cast(value as map<string, variant>)"))
     )
     # the kind of each argument, as the schemas name it
@@ -80,9 +84,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                                                     and not (f.type = 'number' and k.kind = 'integer'))),
                           k -> concat('type ', k.field)))) end""")
     linked = parsed.join(tools, "tool", "left").join(results, key, "left").join(steps, key, "left")
-    turn = F.to_json(
-        F.struct(F.col("value").alias("arguments"), "call_id", "result", "tool")
-    )
+    result, step = (F.when(F.col("is_first"), F.col(c)).alias(c) for c in ("result", "step"))
+    repeated = F.when(F.col("is_first"), F.array().cast("array<string>")).otherwise(F.array(F.lit("repeated identifier")))
+    turn = F.to_json(F.struct(F.col("value").alias("arguments"), "call_id", result, "tool"))
     return linked.select(
-        *key, "turn", "step", "tool", faults.alias("faults"), "result", turn.alias("json")
+        *key, "turn", step, "tool", F.array_sort(F.concat(faults, repeated)).alias("faults"), result, turn.alias("json")
     )

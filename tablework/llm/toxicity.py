@@ -32,6 +32,8 @@ SAMPLE = 8_000
 #: Words whose ratios a worker remembers.
 REMEMBERED = 2_000_000
 OPENING, CLOSING = 256, 257
+#: Parts in which the runs of the labelled texts are counted.
+SHARES = 8
 
 
 def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,9 +57,13 @@ def _runs(symbols: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
     key = np.zeros(len(symbols), np.uint64)
     yield key
     for back in range(ORDER):
-        symbol = np.full(len(symbols), OPENING, np.uint64)
-        symbol[back:] = np.where(place[back:] >= back, symbols[: max(len(symbols) - back, 0)], OPENING)
-        key = mix(key + (symbol + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+        symbol = np.full(len(symbols), OPENING, np.uint16)
+        symbol[back:] = np.where(place[back:] >= back, symbols[: max(len(symbols) - back, 0)], np.uint16(OPENING))
+        added = symbol.astype(np.uint64)
+        added += np.uint64(1)
+        added *= np.uint64(0x9E3779B97F4A7C15)
+        added += key
+        key = mix(added)
         yield key
 
 
@@ -76,28 +82,35 @@ class SpellingModels:
         """From distinct words and their counts in ordinary and in toxic texts (two columns)."""
         part = next(slices(words, max_bytes=1 << 40))
         symbols, word, place = _symbols(part.data, part.offsets[:-1], part.offsets[1:])
-        at = np.flatnonzero(place > 0)
+        at = np.flatnonzero(place > 0).astype(np.int32)
         weights = counts[word[at]].astype(np.float32)
         both = weights.sum(axis=1)
         runs, contexts = [], []
         hashes = _runs(symbols, place)
+        del word, symbols
         shorter, own_run, longer_run = next(hashes), next(hashes), next(hashes)
         for n in range(1, ORDER + 1):
             values = []
+            # runs of one context are counted together, some contexts at a time to save memory
+            share = (shorter[at - 1] % np.uint64(SHARES)).astype(np.uint8)
             for weight in (both, both) if n <= SHARED_ORDERS else (weights[:, 0], weights[:, 1]):
-                own = at[weight > 0]
-                if n == ORDER:
-                    keys, one, back = np.unique(own_run[own], return_index=True, return_inverse=True)
-                    seen = np.bincount(back, weight[weight > 0], len(keys))
-                else:
-                    # distinct longer runs that end with this one
-                    _, longer = np.unique(longer_run[own], return_index=True)
-                    own = own[longer]
-                    keys, one, seen = np.unique(own_run[own], return_index=True, return_counts=True)
-                context, back = np.unique(shorter[own[one] - 1], return_inverse=True)
-                total = np.bincount(back, seen, len(context))
-                left = DISCOUNT * np.bincount(back, np.minimum(seen, 1), len(context)) / np.maximum(total, 1)
-                values.append((keys, np.maximum(seen - DISCOUNT, 0) / total[back], context, left))
+                counted = []
+                for some in range(SHARES):
+                    chosen = (weight > 0) & (share == some)
+                    own = at[chosen]
+                    if n == ORDER:
+                        keys, one, back = np.unique(own_run[own], return_index=True, return_inverse=True)
+                        seen = np.bincount(back, weight[chosen], len(keys))
+                    else:
+                        # distinct longer runs that end with this one
+                        _, longer = np.unique(longer_run[own], return_index=True)
+                        own = own[longer]
+                        keys, one, seen = np.unique(own_run[own], return_index=True, return_counts=True)
+                    context, back = np.unique(shorter[own[one] - 1], return_inverse=True)
+                    total = np.bincount(back, seen, len(context))
+                    left = DISCOUNT * np.bincount(back, np.minimum(seen, 1), len(context)) / np.maximum(total, 1)
+                    counted.append((keys, np.maximum(seen - DISCOUNT, 0) / total[back], context, left))
+                values.append([np.concatenate(column) for column in zip(*counted)])
             keys, added = _joined(values[0][:2], values[1][:2], 0.0)
             some = added.any(axis=1)
             runs.append((keys[some], added[some]))

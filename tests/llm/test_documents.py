@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import pack_sequences
+from corpus_pipeline import STAGES, pack_sequences
 from tablework.llm.decontamination import with_leaks, without_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
@@ -173,10 +173,27 @@ def test_tokenizer_ids_agree():
     from tokenizers import Tokenizer
 
     slow = Tokenizer.from_file(path)
-    for text in ["", "It's  Ünder\n\n 12x", " 　 tab\t", "😀é", "don't  stop \n"]:
+    for text in ["", "It's  Ünder\n\n 12x", " 　 tab\t", "😀é", "don't  stop \n", "x <|endoftext|> y", "a<|endoftext"]:
         assert fast(text).tolist() == slow.encode(text, add_special_tokens=False).ids
 
 
+def test_pipeline_on_documents_with_clashing_columns(spark, sf0001, tmp_path):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    more = ["label", "leaks", "cut", "cut_id", "toxicity_score", "spans", "hash", "n"]
+    docs.select("*", *(F.lit(i).alias(c) for i, c in enumerate(more))).write.parquet(str(tmp_path / "documents.parquet"))
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns + more, name
+        kept = kept.checkpoint()
+        assert 0 < kept.count() <= docs.count()
+        assert kept.where("leaks = 1 and toxicity_score = 4").count() == kept.count()
+    packed = STAGES[-1][1](spark, kept, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == kept.count()
+
+
 def test_license_notices(spark):
     texts = [
         (1, "Some code.\nReleased under the MIT License.\nMore."), (2, "licensed UNDER the apache license, version 2.0"),

@@ -51,3 +51,16 @@ def test_tool_calls(spark):
     }
     turn = {"arguments": {"deep": {"a": [1, None], "b": 1}, "q": "x"}, "call_id": "a", "result": 'said "so"', "tool": "find"}
     assert got[1, "a"].json == json.dumps(turn, separators=(",", ":"))
+
+
+def test_calls_that_share_an_identifier_all_stay(spark):
+    # made-up calls: one repeated exactly, one reusing its identifier
+    calls = spark.createDataFrame(
+        [(1, "a", 1, "f", "{}", None), (1, "a", 1, "f", "{}", None), (1, "a", 5, "f", "{}", None), (1, "b", 6, "f", "{}", "a")],
+        "conv_id int, call_id string, turn int, tool string, arguments string, after string",
+    )
+    results = spark.createDataFrame([(1, "a", "done")], "conv_id int, call_id string, content string")
+    schemas = spark.createDataFrame([("f", "q", "string", False)], "tool string, field string, type string, required boolean")
+    got = [(r.call_id, r.turn, r.step, r.result, r.faults) for r in link_tool_calls(calls, results, schemas).orderBy("turn").collect()]
+    assert got == [("a", 1, 0, "done", []), ("a", 5, None, None, ["repeated identifier"]), ("b", 6, 1, None, [])]
+    assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
