@@ -14,7 +14,7 @@ from tablework.llm.minhash import without_near_duplicates
 from tablework.llm.packing import pack
 from tablework.llm.passages import without_repeated_passages
 from tablework.llm.queries import table, tokenizer_text
-from tablework.llm.storage import stored
+from tablework.llm.storage import stored, unused
 from tablework.llm.toxicity import fit_toxicity, with_toxicity
 
 TOXIC = 0.7
@@ -23,7 +23,8 @@ TOXIC = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose probability of being toxic is below 0.7."""
     model = fit_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return with_toxicity(docs, model, "toxicity_score").where(F.col("toxicity_score") < TOXIC).select(*docs.columns)
+    score = unused("toxicity_score", docs)
+    return with_toxicity(docs, model, score).where(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
