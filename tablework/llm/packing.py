@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 import tokenizers
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from tablework.llm.storage import stored
 
 CAPACITY = 2048
+#: Tokens that a task gathers before it passes their pieces on.
+TOKENS_AT_ONCE = 1_000_000
 #: How a byte-level tokenizer file writes bytes: these as the character itself, the others as
 #: characters from U+0100 on.
 _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -72,11 +75,16 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
 
 
 def _pieces(tokenizer, capacity: int, end: int, with_ids: bool):
+    kinds = {"piece": pa.int32(), "ids": pa.list_(pa.int32())}
+
+    def made(rows: dict[str, list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()], list(rows))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = encoder(tokenizer.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            rows = defaultdict(list)
+            rows, tokens = defaultdict(list), 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encode(text.as_py() or ""), end).astype("<u4")
                 start = 0
@@ -95,11 +103,12 @@ def _pieces(tokenizer, capacity: int, end: int, with_ids: bool):
                         rows["ids"].append(piece.astype(np.int32))
                     seen[size] += 1
                     start += size
+                tokens += len(ids)
+                if tokens > TOKENS_AT_ONCE:
+                    yield made(rows)
+                    rows, tokens = defaultdict(list), 0
             if rows:
-                kinds = {"piece": pa.int32(), "ids": pa.list_(pa.int32())}
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()], list(rows)
-                )
+                yield made(rows)
     return run
 
 
@@ -181,26 +190,21 @@ def pack(
     totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = docs.sparkSession.sparkContext.broadcast(_slots(plan(totals, capacity)))
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = batch["length"].to_numpy(), batch["number"].to_numpy()
-            sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for size in np.unique(length):
-                own, rows = np.flatnonzero(length == size), slots.value[int(size)]
-                at = np.searchsorted(rows[:, 0], number[own], side="right") - 1
-                sequence[own] = rows[at, 1] + number[own] - rows[at, 0]
-                offset[own] = rows[at, 2]
-            kept = [c for c in batch.schema.names if c != "number"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array(sequence), pa.array(offset)], [*kept, "sequence_id", "offset"]
-            )
-
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def placed(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        length, number = length.to_numpy(), number.to_numpy()
+        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
+        for size in np.unique(length):
+            own, rows = np.flatnonzero(length == size), slots.value[int(size)]
+            at = np.searchsorted(rows[:, 0], number[own], side="right") - 1
+            sequence[own] = rows[at, 1] + number[own] - rows[at, 0]
+            offset[own] = rows[at, 2]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
+
+    # only lengths and numbers go through Python, not the tokens
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    numbered = pieces.join(firsts, ["length", "part"]).select(
-        *columns, (F.col("first") + F.col("place")).alias("number")
-    )
-    return numbered.mapInArrow(
-        placed,
-        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-        + ", ids array<int>" * with_ids + ", sequence_id bigint, offset bigint",
+    return (
+        pieces.join(firsts, ["length", "part"])
+        .select(*columns, placed("length", F.col("first") + F.col("place")).alias("slot"))
+        .select(*columns, "slot.sequence_id", "slot.offset")
     )
