@@ -44,7 +44,7 @@ def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     sizes = ends - starts + 2
     first = np.cumsum(sizes) - sizes
     word = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
-    place = (np.arange(int(sizes.sum())) - first[word]).astype(np.int32)
+    place = np.arange(int(sizes.sum()), dtype=np.int32) - first.astype(np.int32)[word]
     symbols = np.full(len(word), OPENING, np.uint16)
     inner = (place > 0) & (place < sizes[word] - 1)
     symbols[inner] = LOWER[data[(starts[word] + place - 1)[inner]]]
@@ -64,6 +64,7 @@ def _runs(symbols: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
         added *= np.uint64(0x9E3779B97F4A7C15)
         added += key
         key = mix(added)
+        del added, symbol
         yield key
 
 
@@ -86,13 +87,14 @@ class SpellingModels:
         weights = counts[word[at]].astype(np.float32)
         both = weights.sum(axis=1)
         runs, contexts = [], []
-        hashes = _runs(symbols, place)
-        del word, symbols
+        # only places within the longest run matter from here on
+        hashes = _runs(symbols, np.minimum(place, ORDER).astype(np.uint8))
+        del word, symbols, place, part
         shorter, own_run, longer_run = next(hashes), next(hashes), next(hashes)
         for n in range(1, ORDER + 1):
             values = []
             # runs of one context are counted together, some contexts at a time to save memory
-            share = (shorter[at - 1] % np.uint64(SHARES)).astype(np.uint8)
+            share = (shorter % np.uint64(SHARES)).astype(np.uint8)[at - 1]
             for weight in (both, both) if n <= SHARED_ORDERS else (weights[:, 0], weights[:, 1]):
                 counted = []
                 for some in range(SHARES):
@@ -103,17 +105,16 @@ class SpellingModels:
                         seen = np.bincount(back, weight[chosen], len(keys))
                     else:
                         # distinct longer runs that end with this one
-                        _, longer = np.unique(longer_run[own], return_index=True)
-                        own = own[longer]
+                        own = _distinct(longer_run, own)
                         keys, one, seen = np.unique(own_run[own], return_index=True, return_counts=True)
                     context, back = np.unique(shorter[own[one] - 1], return_inverse=True)
                     total = np.bincount(back, seen, len(context))
                     left = DISCOUNT * np.bincount(back, np.minimum(seen, 1), len(context)) / np.maximum(total, 1)
-                    counted.append((keys, np.maximum(seen - DISCOUNT, 0) / total[back], context, left))
+                    # a run that adds nothing is as good as absent
+                    more = seen > DISCOUNT
+                    counted.append((keys[more], ((seen - DISCOUNT) / total[back])[more], context, left))
                 values.append([np.concatenate(column) for column in zip(*counted)])
-            keys, added = _joined(values[0][:2], values[1][:2], 0.0)
-            some = added.any(axis=1)
-            runs.append((keys[some], added[some]))
+            runs.append(_joined(values[0][:2], values[1][:2], 0.0))
             contexts.append(_joined(values[0][2:], values[1][2:], 1.0))
             shorter, own_run, longer_run = own_run, longer_run, next(hashes, longer_run)
         return cls(runs, contexts)
@@ -152,6 +153,15 @@ class SpellingModels:
         return self.known_ratios[np.searchsorted(self.known, keys)][back]
 
 
+def _distinct(runs: np.ndarray, at: np.ndarray, at_once: int = 500_000) -> np.ndarray:
+    """One of the places ``at`` for each run there; places are looked through some at a time."""
+    kept = at[:0]
+    for start in range(0, len(at), at_once):
+        kept = np.concatenate([kept, at[start : start + at_once]])
+        kept = kept[np.unique(runs[kept], return_index=True)[1]]
+    return kept
+
+
 def _joined(one: tuple, two: tuple, absent: float) -> tuple[np.ndarray, np.ndarray]:
     keys = np.union1d(one[0], two[0])
     values = np.full((len(keys), 2), absent, np.float32)
