@@ -10,8 +10,9 @@ the matches that this brings by chance.
 Documents that share keys are not paired with each other.  Equal sets are merged first.  Then
 every document is compared with one pivot per shared key, which ties large groups of copies
 together with about as many comparisons as documents.  What is left, documents of one key in
-different groups, is compared in blocks of registers; whatever the registers let through
-is confirmed on the texts until no pair between different groups remains.
+different groups, is compared in blocks of registers, and each document's likeliest partner in
+each other group is confirmed on the texts.  Where that one is not linked but others of its group
+may be, the document is looked up in an index of the whole group's shingles.
 """
 
 from __future__ import annotations
@@ -37,10 +38,12 @@ EMPTY = np.uint16(0xFFFF)
 CHANCE = 0.169919487 * 2.0**-SHORT_BITS
 #: Members of one key that are compared at once.
 BLOCK = 512
+#: Bytes of text of one group that are searched at once.
+SEARCH_BYTES = 1 << 22
 #: Standard deviations that an estimate may fall short of the threshold.
 SLACK = 4.0
 #: Rounds in which documents are compared with pivots before groups are compared in blocks.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 _PROBES = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1)
 
@@ -177,7 +180,7 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare_blocks(threshold: float, most: int):
+def _compare_blocks(threshold: float):
     cut, percent = cutoff(threshold), round(threshold * 100)
 
     def unpack(block: pa.StructScalar) -> tuple[np.ndarray, ...]:
@@ -191,30 +194,26 @@ def _compare_blocks(threshold: float, most: int):
             for left, right in zip(batch.column(0), batch.column(1)):
                 ids_a, groups_a, sizes_a, marks_a = unpack(left)
                 ids_b, groups_b, sizes_b, marks_b = unpack(right)
-                found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)]
+                found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
                 for i in range(len(ids_a)):
                     near = estimate(marks_a[i], marks_b, sizes_a[i], sizes_b)
                     alike = (near >= cut) & similar_sizes(sizes_a[i], sizes_b, percent)
                     at = np.flatnonzero(alike & (groups_b != groups_a[i]))
-                    # by group, the most alike first, and each one's place within its group
+                    # the most alike of each group
                     at = at[np.lexsort((ids_b[at], -near[at], groups_b[at]))]
-                    place = np.arange(len(at)) - np.searchsorted(groups_b[at], groups_b[at])
-                    more = np.isin(groups_b[at], groups_b[at[place == most]])
-                    at, more = at[place < most], more[place < most]
-                    found.append((np.full(len(at), ids_a[i]), ids_b[at], more))
+                    of, first, n = np.unique(groups_b[at], return_index=True, return_counts=True)
+                    found.append((np.full(len(of), ids_a[i]), ids_b[at[first]], of, n > 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "more"]
+                    [pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "component", "more"]
                 )
     return run
 
 
-def _between_groups(
-    shared: DataFrame, marks: DataFrame, groups: DataFrame, threshold: float, most: int
-) -> DataFrame:
-    """Pairs (a, b, more) that share a key, lie in different groups and may be linked.
+def _between_groups(shared: DataFrame, marks: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Rows (a, b, component, more): b is a's likeliest partner in another group, ``component``.
 
-    In each key the members of its largest group are never compared with each other.  A block
-    gives a document's ``most`` likeliest partners in each other group; more tells that it has others.
+    They share a key; more tells that a may be linked with others of that group too.  In each key
+    the members of its largest group are never compared with each other.
     """
     parts = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = shared.join(groups, shared.id == groups.node, "left").select(
@@ -239,10 +238,62 @@ def _between_groups(
     blocks = stored(blocks, "blocks")
     left = blocks.where("not in_main").select("key", F.col("block").alias("block_a"), F.col("rows").alias("a"))
     pairs = left.join(blocks, "key").where("in_main or block >= block_a").select("a", F.col("rows").alias("b"))
-    found = pairs.mapInArrow(_compare_blocks(threshold, most), "a bigint, b bigint, more boolean")
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.max("more").alias("more")
+    found = pairs.mapInArrow(_compare_blocks(threshold), "a bigint, b bigint, component bigint, more boolean")
+    return found.groupBy("a", "component", "b").agg(F.max("more").alias("more"))
+
+
+def _search_blocks(threshold: float, shingle_words: int):
+    percent = round(threshold * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for wanted, members in zip(batch.column(0), batch.column(1)):
+                ids = members.values.field("id").to_numpy()
+                sets = list(shingle_sets(members.values.field("text"), shingle_words))
+                sizes = np.array([len(x) for x in sets])
+                # an index of the members by shingle gives the common shingles of all at once
+                hashes, holder = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+                order = np.argsort(hashes, kind="stable")
+                hashes, holder = hashes[order], holder[order]
+                own = wanted.values.field("id").to_pylist()
+                for i, one in zip(own, shingle_sets(wanted.values.field("text"), shingle_words)):
+                    low, high = np.searchsorted(hashes, one), np.searchsorted(hashes, one, side="right")
+                    n = high - low
+                    at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+                    common = np.bincount(holder[at], minlength=len(sets))
+                    linked = (100 * common >= percent * (sizes + len(one) - common)) & (common > 0) & (ids != i)
+                    if linked.any():
+                        a.append(i)
+                        b.append(int(ids[linked].min()))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    return run
+
+
+def _in_whole_groups(
+    texts: DataFrame, wanted: DataFrame, groups: DataFrame, threshold: float, shingle_words: int
+) -> DataFrame:
+    """Links (a, b) between documents and groups (``wanted``: id, component), from all texts of the groups."""
+    members = groups.join(wanted.select("component").distinct(), "component", "left_semi")
+    members = members.select(F.col("node").alias("id"), "component", F.lit(False).alias("asks"))
+    both = members.union(wanted.select("id", "component", F.lit(True)))
+    some = texts.join(both.select("id").distinct(), "id", "left_semi")
+    # a repeated doc_id counts by its longest text
+    some = some.groupBy("id").agg(F.max_by("text", F.length("text")).alias("text"))
+    rows = stored(both.join(some, "id"), "searched")
+    n_blocks = rows.groupBy("component", "asks").agg(
+        F.ceil(F.sum(F.octet_length("text")) / SEARCH_BYTES).alias("n_blocks")
+    )
+    blocks = (
+        rows.join(n_blocks, ["component", "asks"])
+        .groupBy("component", "asks", F.expr("pmod(xxhash64(id), n_blocks)").alias("block"))
+        .agg(F.collect_list(F.struct("id", "text")).alias("rows"))
     )
+    blocks = stored(blocks, "blocks")
+    pairs = blocks.where("asks").select("component", F.col("rows").alias("a")).join(
+        blocks.where("not asks").select("component", F.col("rows").alias("b")), "component"
+    )
+    return stored(pairs.select("a", "b").mapInArrow(_search_blocks(threshold, shingle_words), "a bigint, b bigint"), "confirmed")
 
 
 def near_duplicates(
@@ -274,8 +325,12 @@ def near_duplicates(
         "sets",
     )
     banded = marks.select(F.explode("bands").alias("key"), "id", "n_shingles")
-    several = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    several = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(several, "key"), "shared")
+    # the original of many copies is more like each of them than they are like each other,
+    # so it meets more of them under its keys and makes the best pivot
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    shared = stored(shared.drop("n").join(company, "id"), "shared")
     cut, percent = cutoff(threshold), round(threshold * 100)
 
     # registers are needed only of sets that share a key
@@ -298,18 +353,15 @@ def near_duplicates(
         )
         return stored(checked.where("linked").select("a", "b"), "confirmed")
 
-    # each document with the pivot most like it, in a few rounds with other pivots
+    # each document with the pivot most like it; then the same among those that no pivot has tied yet
     links = groups = None
+    rest = shared
     for turn in range(PIVOT_ROUNDS):
-        members = shared
-        if groups is not None:
-            members = shared.join(groups, shared.id == groups.node, "left")
-        members = members.select("key", "id", "n_shingles", F.coalesce("component", "id").alias("of") if groups is not None else F.col("id").alias("of"))
-        pivots = members.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("pivot"), F.col("of").alias("pivot_of"), F.col("n_shingles").alias("pivot_size"))).alias("p")
-        ).select("key", "p.pivot", "p.pivot_of", "p.pivot_size")
+        pivots = rest.groupBy("key").agg(
+            F.max(F.struct("company", F.xxhash64("id").alias("order"), F.col("id").alias("pivot"), F.col("n_shingles").alias("pivot_size"))).alias("p")
+        ).select("key", "p.pivot", "p.pivot_size")
         alike = 100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")
-        star = members.join(pivots, "key").where("of <> pivot_of").where(alike).select("pivot", "id").distinct()
+        star = rest.join(pivots, "key").where("id <> pivot").where(alike).select("pivot", "id").distinct()
         near = (
             star.join(m, "id")
             .join(m.toDF("pivot", "pivot_marks", "pivot_size"), "pivot")
@@ -320,19 +372,27 @@ def near_duplicates(
         found = confirmed(near.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a")))
         links = found if links is None else links.union(found)
         groups = components(links)
-    # then what may link the groups that are left, until all of it has been looked at
-    most, tested = 4, None
-    while True:
-        left = stored(_between_groups(shared.select("key", "id"), m, groups, threshold, most), "open")
-        new = left if tested is None else left.join(tested, ["a", "b"], "left_anti")
-        found = confirmed(new)
-        tested = left.select("a", "b") if tested is None else tested.union(left.select("a", "b"))
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
-        elif left.where("more").isEmpty():
-            break
-        most *= 32
+        if turn + 1 < PIVOT_ROUNDS:
+            of = groups.toDF("pivot", "pivot_of")
+            tied = pivots.join(of, "pivot", "left").select("key", F.coalesce("pivot_of", "pivot").alias("pivot_of"))
+            rest = rest.join(tied, "key").join(groups, rest.id == groups.node, "left")
+            rest = stored(rest.where(F.coalesce("component", "id") != F.col("pivot_of")).select(*shared.columns), "rest")
+    # then what may link the groups that are left: each document with its likeliest partners
+    left = stored(_between_groups(shared.select("key", "id"), m, groups, threshold), "open")
+    links = links.union(confirmed(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+    groups = components(links)
+    # and where these are not linked but others may be, with the whole group
+    of = F.coalesce("of.component", "left.component")
+    wanted = (
+        left.where("more").select(F.col("a").alias("id"), "component").distinct().alias("left")
+        .join(groups.alias("of"), F.col("left.component") == F.col("of.node"), "left")
+        .join(groups.alias("own"), F.col("left.id") == F.col("own.node"), "left")
+        .where(F.coalesce("own.component", "left.id") != of)
+        .select("left.id", of.alias("component")).distinct()
+    )
+    found = _in_whole_groups(texts, stored(wanted, "wanted"), groups, threshold, shingle_words)
+    if not found.isEmpty():
+        groups = components(links.union(found))
     # equal sets follow the document that stood for them
     of_set = marks.join(groups, marks.id == groups.node, "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id")
