@@ -118,3 +118,8 @@ def flight_delay_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def flight_late_risk(spark: SparkSession, folder: str, first_month: tuple[int, int] = (2026, 7)) -> DataFrame:
     """Each later flight's risk of arriving late, learnt from the months before ``first_month``."""
     return late_risk(table(spark, folder, "flight_timed_lines"), *first_month)
+
+
+def flight_quarantine_rescue(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable fields of every malformed line, and the names of the fields at fault."""
+    return fl.readable_fields(fl.parse_flights(table(spark, folder, "flight_lines"))[1])

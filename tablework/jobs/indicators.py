@@ -117,3 +117,8 @@ def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly series with their inner gaps filled along straight lines."""
     return ind.fill_gaps(_panel(spark, folder))
+
+
+def indicator_correlations(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
+    """Correlation of every other indicator with a chosen one, by default the first."""
+    return ind.correlations(_excluded(spark, folder), code)

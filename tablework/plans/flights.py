@@ -95,6 +95,29 @@ def corrupt_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def readable_fields(quarantine: DataFrame) -> DataFrame:
+    """What can still be read of quarantined lines, field by field.
+
+    Takes and keeps a row for each line (``source_file, line_no, raw_line``).  A field has the
+    value that it would have in a valid line.  ``bad_fields`` names, in header order, the fields
+    that the line lacks and the integer fields that hold anything else; these are NULL.
+    ``n_fields`` above 8 tells of fields too many, whose values are not returned.
+    """
+    fields = csv_fields(F.col("raw_line"))
+    split = quarantine.select("source_file", "line_no", F.inline(F.array(F.struct(fields.alias("fields")))))
+    values, faults = [], []
+    for i, name in enumerate(FLIGHT_FIELDS):
+        text = F.get("fields", F.lit(i))
+        is_int = name in INT_FIELDS
+        readable = text.isNotNull() & (is_int32_text(text) if is_int else F.lit(True))
+        values.append(F.when(readable, int_or_null(text) if is_int else F.nullif(text, F.lit(""))).alias(name))
+        faults.append(F.when(~readable, F.lit(name)))
+    return split.select(
+        "source_file", "line_no", *values,
+        F.size("fields").alias("n_fields"), F.array_compact(F.array(*faults)).alias("bad_fields"),
+    )
+
+
 def parse_flights(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (valid rows, quarantined lines); headers and empty lines drop."""
     c = classify_lines(lines)

@@ -328,6 +328,35 @@ def year_quantiles(excluded: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def correlations(panel: DataFrame, code: str | None = None) -> DataFrame:
+    """How closely each other indicator moves with indicator ``code``, by default the first one.
+
+    Values of one country and year form a pair.  ``correlation`` is Pearson's coefficient over an
+    indicator's ``n_pairs`` pairs from ``n_countries`` countries; it is NULL for fewer than two
+    pairs or where all values of one side are equal.  An indicator without pairs keeps its row.
+    """
+    if code is None:
+        code = panel.agg(F.min("indicator_code")).first()[0]
+    chosen = panel.filter((F.col("indicator_code") == code) & F.col("value").isNotNull()).select(
+        "country_code", "year", F.col("value").alias("x")
+    )
+    paired = F.col("x").isNotNull() & F.col("value").isNotNull()
+    x, y = F.when(paired, F.col("x")), F.when(paired, F.col("value"))
+    moves = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # not corr(), which fails on equal values where errors are strict
+    together = F.try_divide(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x)), F.stddev_pop(y))
+    return (
+        panel.filter(F.col("indicator_code") != code)
+        .join(chosen, ["country_code", "year"], "left")
+        .groupBy("indicator_code")
+        .agg(
+            F.count(y).alias("n_pairs"),
+            F.count_distinct(F.when(paired, F.col("country_code"))).alias("n_countries"),
+            F.when(moves & together.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together))).alias("correlation"),
+        )
+    )
+
+
 def coverage(panel: DataFrame, meta: DataFrame) -> DataFrame:
     """Per indicator: metadata name and source, series count, values and year span."""
     has = F.col("value").isNotNull()

@@ -171,3 +171,16 @@ SELECT indicator_code, country_code, y::INTEGER AS year,
   y > year AS filled
 FROM o, unnest(range(year, coalesce(next_year, year + 1))) t(y)
 """
+
+INDICATOR_CORRELATIONS_SQL = f"""
+WITH panel AS ({EXCLUDED_PANEL_SQL}),
+chosen AS (SELECT country_code, year, value FROM panel
+  WHERE value IS NOT NULL AND indicator_code = (SELECT min(indicator_code) FROM panel))
+SELECT p.indicator_code, count(p.value) FILTER (c.value IS NOT NULL) AS n_pairs,
+  count(DISTINCT p.country_code) FILTER (c.value IS NOT NULL AND p.value IS NOT NULL) AS n_countries,
+  CASE WHEN count(DISTINCT p.value) FILTER (c.value IS NOT NULL) > 1 AND count(DISTINCT c.value) FILTER (p.value IS NOT NULL) > 1
+    THEN corr(p.value, c.value) END AS correlation
+FROM panel p LEFT JOIN chosen c ON p.country_code = c.country_code AND p.year = c.year
+WHERE p.indicator_code > (SELECT min(indicator_code) FROM panel)
+GROUP BY p.indicator_code
+"""

@@ -237,3 +237,21 @@ def test_late_risk_learns_from_earlier_months_only(spark):
     assert risks[0] == risks[1] and risks[0][0] < 0.3 < 0.7 < risks[0][1]
     alone = late_risk(timed_df(spark, [later[1]]), 2025, 3).first()
     assert alone.risk == 0.5
+
+
+def test_readable_fields_of_malformed_lines(spark):
+    # made-up damage: a word for a month, fields missing, one field too many, a value out of range
+    lines = [HEADER, "2024,Feb,3,ABC,XYZ,5,2.5,0", "junk,9999,9999", "2024,1,2,ABC,,5,,0,more", "2024,1,2,ABC,XYZ,99999999999,1,0", "2024,1,2,ABC,XYZ,1,1,0"]
+    got = fl.readable_fields(fl.parse_flights(lines_df(spark, {"f.csv": lines}))[1]).orderBy("line_no").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        (2, 2024, None, 3, "ABC", "XYZ", 5, None, 0, 8, ["month", "arr_delay"]),
+        (3, None, 9999, 9999, None, None, None, None, None, 3, ["year", "origin", "dest", "dep_delay", "arr_delay", "cancelled"]),
+        (4, 2024, 1, 2, "ABC", None, 5, None, 0, 9, []),
+        (5, 2024, 1, 2, "ABC", "XYZ", None, 1, 0, 8, ["dep_delay"]),
+    ]
+
+
+def test_every_malformed_line_is_read(spark, sf0001):
+    rescued = J.flight_quarantine_rescue(spark, sf0001)
+    assert rescued.count() == J.flight_corrupt_lines(spark, sf0001).count() > 0
+    assert rescued.filter("size(bad_fields) = 0 and n_fields <= 8").isEmpty()

@@ -164,3 +164,20 @@ def test_printed_metrics_of_one_country(spark):
         ("IND.X", "VEL", "Veloria", "2001 - 2004", "6.500%", "6.500%", "125.000%")
     ]
     assert ind.printed_metrics(panel).count() == 2
+
+
+def test_correlations_with_one_indicator(spark):
+    panel = spark.createDataFrame(
+        [("A", c, y, v) for c, y, v in [("P", 1, 1.0), ("P", 2, 2.0), ("Q", 1, 4.0), ("Q", 2, None), (None, 1, 9.0)]]
+        + [("B", c, y, v) for c, y, v in [("P", 1, 10.0), ("P", 2, 8.0), ("Q", 1, 4.0), ("Q", 2, 5.0), (None, 1, 9.0)]]
+        + [("C", "P", 1, 0.1), ("C", "P", 2, 0.1), ("D", "Z", 1, 1.0), ("E", "P", 1, 3.0), (None, "P", 1, 3.0)],
+        "indicator_code string, country_code string, year int, value double",
+    )
+    got = {r.indicator_code: tuple(r)[1:] for r in ind.correlations(panel).collect()}
+    assert got.pop("B") == (3, 2, pytest.approx(-1.0))
+    assert got == {"C": (2, 1, None), "D": (0, 0, None), "E": (1, 1, None)}
+    assert {r.indicator_code for r in ind.correlations(panel, "E").collect()} == {"A", "B", "C", "D"}
+
+
+def test_correlations_match_sql(spark, sf001):
+    same_rows(J.indicator_correlations(spark, sf001).collect(), duck(sf001, S.INDICATOR_CORRELATIONS_SQL))
