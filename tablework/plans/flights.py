@@ -163,27 +163,31 @@ def late_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def repeat_deliveries(lines: DataFrame) -> DataFrame:
+def repeat_deliveries(lines: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Valid rows that were delivered before: ``source_file, line_no, first_file, first_line_no``.
 
     Rows are the same flight when all eight fields are equal, NULL to NULL.  The first delivery
-    arrived first; ties go by file name, then line.  Each flight's first delivery and number
-    of rows are aggregated, so one row repeated very often is never gathered in a task; only
-    flights with more than one row are joined back to their rows.
+    arrived first; ties go by file name, then line.  The number of tasks follows the number of
+    lines, so a task sorts about ``rows_per_task`` rows whatever the table's size.  The rows of
+    one flight are dealt over the tasks in up to 1,024 shares, and only one row per share is
+    compared with the others, so one row repeated very often is never gathered in a task.
     """
-    rows = classify_lines(lines).filter(F.col("kind") == "valid").select(*VALID_COLUMNS, "arrived_at")
-    place = F.struct("arrived_at", "source_file", "line_no")
-    firsts = (
-        rows.groupBy(*FLIGHT_FIELDS).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(*(F.col(c).alias(f"_{c}") for c in FLIGHT_FIELDS), "first")
-    )
-    same = F.lit(True)
-    for c in FLIGHT_FIELDS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    later = (F.col("source_file") != F.col("first.source_file")) | (F.col("line_no") != F.col("first.line_no"))
-    return rows.join(firsts, same).filter(later).select(
-        "source_file", "line_no", F.col("first.source_file").alias("first_file"), F.col("first.line_no").alias("first_line_no")
+    tasks = lines.count() // rows_per_task + 1
+    rows = classify_lines(lines).filter(F.col("kind") == "valid").select(
+        F.struct(*FLIGHT_FIELDS).alias("flight"),
+        F.hash("source_file", "line_no").bitwiseAND(1023).alias("share"),
+        F.struct("arrived_at", "source_file", "line_no").alias("place"),
+    ).repartition(tasks, "flight", "share")
+    shares = rows.groupBy("flight", "share").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    flight = Window.partitionBy("flight")
+    firsts = shares.repartition(tasks, "flight").select(
+        "flight", "share", F.min("first").over(flight).alias("first"), F.sum("n").over(flight).alias("n")
+    ).filter(F.col("n") > 1).drop("n")
+    source_file, line_no = F.col("place.source_file"), F.col("place.line_no")
+    later = (source_file != F.col("first.source_file")) | (line_no != F.col("first.line_no"))
+    return rows.join(firsts, ["flight", "share"]).filter(later).select(
+        source_file.alias("source_file"), line_no.alias("line_no"),
+        F.col("first.source_file").alias("first_file"), F.col("first.line_no").alias("first_line_no"),
     )
 
 

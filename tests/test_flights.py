@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -212,6 +213,19 @@ def test_repeats_of_one_row(spark):
     assert len(got) == 38 and {(r.first_file, r.first_line_no) for r in got} == {("a.csv", 2)}
 
 
+def test_repeats_are_spread_over_tasks_by_number_of_rows(spark):
+    rows = [HEADER, *["2024,1,1,AAA,BBB,5,,0"] * 800, *[f"2024,1,2,AAA,BBB,{i // 2},,0" for i in range(800)]]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        repeats = fl.repeat_deliveries(lines_df(spark, {"a.csv": rows}), rows_per_task=100)
+        got = repeats.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.line_no, r.first_line_no) for r in got} == {(n, 2) for n in range(3, 802)} | {(n, n - 1) for n in range(803, 1602, 2)}
+    assert max(Counter(r.task for r in got).values()) < 200
+
+
 def timed_df(spark, rows):
     return spark.createDataFrame([("t.csv", i + 2, line, None) for i, line in enumerate(rows)], SCHEMAS["flight_timed_lines"])
 
