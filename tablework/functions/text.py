@@ -35,10 +35,11 @@ def csv_fields(line: Column) -> Column:
     """Split one CSV line into ``array<string>``: comma separator, optional double quotes.
 
     A field enclosed in double quotes may hold commas; the quotes are removed and a
-    doubled quote inside becomes one.  An empty line gives one empty field.
+    doubled quote inside becomes one.  An empty line gives one empty field.  Lines without
+    any quote, which are most, are simply split at their commas.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, unquote_field)
+    return F.when(line.contains('"'), F.transform(raw, unquote_field)).otherwise(F.split(line, ","))
 
 
 def is_int32_text(f: Column) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablework.functions.text import csv_fields
 from tablework.jobs import flights as J
 from tablework.plans import flights as fl
 from tablework.plans import flights_sql as S
@@ -102,6 +103,16 @@ ODD = {
 }
 
 
+def test_fields_of_lines_with_and_without_quotes(spark):
+    # made-up lines; only the ones with a quote need more than a split at commas
+    want = {
+        "": [""], ",": ["", ""], "a,,": ["a", "", ""], " a,b\rc,\n": [" a", "b\rc", "\n"], "é,日本": ["é", "日本"],
+        '"a,b",c': ["a,b", "c"], '"a ""b""",': ['a "b"', ""], 'a"b,c"': ['a"b', 'c"'], '"a"b,c': ['"a"b', "c"],
+    }
+    lines = spark.createDataFrame([(line,) for line in want], "line string")
+    assert {r.line: r.fields for r in lines.select("line", csv_fields(F.col("line")).alias("fields")).collect()} == want
+
+
 def test_validity_edge_cases(spark):
     c = {(r.line_no): r for r in fl.classify_lines(lines_df(spark, ODD)).collect()}
     kinds = {n: c[n].kind for n in c}
