@@ -83,6 +83,17 @@ def classify_lines(lines: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     return staged.select("source_file", "line_no", "arrived_at", "text", "kind", *typed)
 
 
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """Valid and malformed lines with only what :func:`valid_rows` and :func:`corrupt_lines` read.
+
+    Made to be kept while both are written: the text stays with malformed lines alone.
+    """
+    bad = F.col("kind") == "corrupt"
+    return classify_lines(lines).filter(F.col("kind").isin("valid", "corrupt")).select(
+        *VALID_COLUMNS, "kind", F.when(bad, F.col("text")).alias("text")
+    )
+
+
 def valid_rows(classified: DataFrame) -> DataFrame:
     """Rows of valid lines: ``source_file, line_no`` and the 8 typed flight fields."""
     return classified.filter(F.col("kind") == "valid").select(*VALID_COLUMNS)
@@ -396,7 +407,7 @@ def flight_job(lines: DataFrame, output: str, dest: str = "LAX") -> dict[str, Da
     spark = lines.sparkSession
     # Both outputs come from one parse: the classified lines are kept (memory, then
     # disk) for the two writes and released afterwards.
-    classified = classify_lines(lines).persist()
+    classified = sorted_out(lines).persist()
     write_partitioned(valid_rows(classified), f"{output}/valid", ["month"])
     corrupt_lines(classified).write.mode("overwrite").parquet(f"{output}/quarantine")
     classified.unpersist()

@@ -47,7 +47,7 @@ def flight_ingest(stream: DataFrame, output: str, checkpoint: str) -> StreamingQ
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = fl.classify_lines(batch).persist()
+        classified = fl.sorted_out(batch).persist()
         write_batch(fl.valid_rows(classified), f"{output}/valid", batch_id, ["month"])
         write_batch(fl.corrupt_lines(classified), f"{output}/quarantine", batch_id)
         classified.unpersist()

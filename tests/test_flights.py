@@ -130,6 +130,15 @@ def test_validity_edge_cases(spark):
     assert rep.n_valid + rep.n_corrupt + rep.n_empty + 1 == rep.n_lines
 
 
+def test_sorted_out_lines_give_both_outputs_and_keep_little_text(spark):
+    lines = lines_df(spark, ODD)
+    kept = fl.sorted_out(lines)
+    for ours, whole in zip((fl.valid_rows(kept), fl.corrupt_lines(kept)), fl.parse_flights(lines)):
+        assert ours.columns == whole.columns
+        same_rows(ours.collect(), whole.collect())
+    assert {r.kind for r in kept.filter("text IS NOT NULL").collect()} == {"corrupt"}
+
+
 def test_validity_does_not_depend_on_projection(spark):
     valid, _ = fl.parse_flights(lines_df(spark, ODD))
     assert valid.select("dest").count() == valid.count() == 7
