@@ -179,11 +179,12 @@ def repeat_deliveries(lines: DataFrame, rows_per_task: int = 250_000) -> DataFra
 
     Rows are the same flight when all eight fields are equal, NULL to NULL.  The first delivery
     arrived first; ties go by file name, then line.  The number of tasks follows the number of
-    lines, so a task sorts about ``rows_per_task`` rows whatever the table's size.  The rows of
+    lines, so a task sorts about ``rows_per_task`` rows, and more only beyond 200 tasks.  The rows of
     one flight are dealt over the tasks in up to 1,024 shares, and only one row per share is
     compared with the others, so one row repeated very often is never gathered in a task.
     """
-    tasks = lines.count() // rows_per_task + 1
+    # with more than 200 partitions, by default, Spark sorts a whole input split to write a shuffle
+    tasks = min(lines.count() // rows_per_task + 1, 200)
     rows = classify_lines(lines).filter(F.col("kind") == "valid").select(
         F.struct(*FLIGHT_FIELDS).alias("flight"),
         F.hash("source_file", "line_no").bitwiseAND(1023).alias("share"),
