@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,7 +22,7 @@ from tablework.llm.minhash import near_duplicates, without_near_duplicates
 from tablework.llm.packing import encoder, pack, plan
 from tablework.llm.passages import _shingles, repeated_passages, shared_spans, without_repeated_passages
 from tablework.llm.quality import fit_quality, with_quality
-from tablework.llm.toxicity import fit_toxicity, with_toxicity
+from tablework.llm.toxicity import SpellingModels, fit_toxicity, with_toxicity
 
 SCHEMA = "doc_id bigint, text string, id bigint, component string"
 
@@ -259,3 +260,15 @@ def test_empty_tables(spark):
     assert near_duplicates(none).count() == repeated_passages(none).count() == license_notices(none).count() == 0
     assert with_toxicity(none, fit_toxicity(none, labels)).count() == 0
     assert with_quality(none, fit_quality(none, labels)).count() == 0
+
+
+def test_spelling_models_need_little_memory():
+    # made-up words
+    words = pa.array([f"{a}{b}{c}" for a in range(100, 400, 3) for b in range(20) for c in range(20)])
+    counts = np.random.default_rng(3).integers(0, 3, (len(words), 2))
+    symbols = sum(len(word) + 2 for word in words.to_pylist())
+    tracemalloc.start()
+    SpellingModels.fit(words, counts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 55 * symbols
