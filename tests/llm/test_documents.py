@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, pack_sequences
+from tablework.llm import passages
 from tablework.llm.decontamination import with_leaks, without_leaks
 from tablework.llm.labelled import fold
 from tablework.llm.language_model import fit_language_model, with_log_probability
@@ -119,6 +120,22 @@ def test_passages_that_an_earlier_document_quotes_in_part(spark):
     assert got == {(3 * i + 2, 3 * i + 1, 40, 95) for i in range(40)}
 
 
+def test_a_common_line_does_not_make_all_pairs(spark, monkeypatch):
+    line, more = made_up_text(30, 40), made_up_text(31, 20)
+    texts = [(i, f"{made_up_text(4000 + i, 60)} {line} {made_up_text(5000 + i, 60)}") for i in range(58)]
+    texts += [(i, f"{made_up_text(4000 + i, 60)} {line} {more} {made_up_text(5000 + i, 60)}") for i in (58, 59)]
+    compared, n_pairs = passages._compared, []
+
+    def counted(texts, pairs, *more):
+        n_pairs.append(pairs.count())
+        return compared(texts, pairs, *more)
+
+    monkeypatch.setattr(passages, "_compared", counted)
+    got = [tuple(r) for r in repeated_passages(documents(spark, texts)).collect()]
+    assert got == [(59, 58, 60, 120)]
+    assert sum(n_pairs) <= 2 * len(texts)
+
+
 def test_near_copy_beside_a_rewritten_part():
     words = made_up_text(20, 150).split()
     changed = list(words)
