@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, pack_sequences
+from corpus_pipeline import STAGES, cut_repeated_passages, pack_sequences
 from tablework.llm import passages
 from tablework.llm.decontamination import with_leaks, without_leaks
 from tablework.llm.labelled import fold
@@ -120,19 +120,36 @@ def test_passages_that_an_earlier_document_quotes_in_part(spark):
     assert got == {(3 * i + 2, 3 * i + 1, 40, 95) for i in range(40)}
 
 
-def test_a_common_line_does_not_make_all_pairs(spark, monkeypatch):
-    line, more = made_up_text(30, 40), made_up_text(31, 20)
-    texts = [(i, f"{made_up_text(4000 + i, 60)} {line} {made_up_text(5000 + i, 60)}") for i in range(58)]
-    texts += [(i, f"{made_up_text(4000 + i, 60)} {line} {more} {made_up_text(5000 + i, 60)}") for i in (58, 59)]
-    compared, n_pairs = passages._compared, []
+@pytest.fixture
+def n_pairs(monkeypatch):
+    """The numbers of pairs of texts that are compared for passages."""
+    compared, numbers = passages._compared, []
 
     def counted(texts, pairs, *more):
-        n_pairs.append(pairs.count())
+        numbers.append(pairs.count())
         return compared(texts, pairs, *more)
 
     monkeypatch.setattr(passages, "_compared", counted)
-    got = [tuple(r) for r in repeated_passages(documents(spark, texts)).collect()]
-    assert got == [(59, 58, 60, 120)]
+    return numbers
+
+
+def texts_with_a_common_line() -> list[tuple[int, str]]:
+    """60 made-up texts with 40 words in common; the last two share 20 more."""
+    line, more = made_up_text(30, 40), made_up_text(31, 20)
+    texts = [(i, f"{made_up_text(4000 + i, 60)} {line} {made_up_text(5000 + i, 60)}") for i in range(58)]
+    return texts + [(i, f"{made_up_text(4000 + i, 60)} {line} {more} {made_up_text(5000 + i, 60)}") for i in (58, 59)]
+
+
+def test_a_common_line_does_not_make_all_pairs(spark, n_pairs):
+    texts = texts_with_a_common_line()
+    assert [tuple(r) for r in repeated_passages(documents(spark, texts)).collect()] == [(59, 58, 60, 120)]
+    assert sum(n_pairs) <= 2 * len(texts)
+
+
+def test_cutting_passages_beside_a_common_line(spark, n_pairs):
+    texts = dict(texts_with_a_common_line())
+    left = {r.doc_id: r.text for r in cut_repeated_passages(spark, documents(spark, list(texts.items())), "").collect()}
+    assert left == texts | {59: f"{made_up_text(4059, 60)} {made_up_text(5059, 60)}"}
     assert sum(n_pairs) <= 2 * len(texts)
 
 
