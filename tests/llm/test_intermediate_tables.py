@@ -1,11 +1,71 @@
-"""Row filters and groups of linked rows, on made-up numbers."""
+"""Row filters, groups of linked rows and the tables that operations leave, on made-up rows."""
 
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 from tablework.llm.components import components
-from tablework.llm.storage import likely_among
+from tablework.llm.minhash import near_duplicates
+from tablework.llm.packing import pack
+from tablework.llm.passages import repeated_passages
+from tablework.llm.queries import tokenizer_text
+from tablework.llm.storage import leaves, likely_among, stored
+from tablework.session import checkpoint_root
+
+
+def stored_tables(spark) -> set[str]:
+    root = Path(urlparse(checkpoint_root(spark)).path) / "tablework"
+    return {str(p.relative_to(root)) for p in root.glob("*/*")}
+
+
+def random_documents(spark):
+    """Made-up texts: random words, and in every third text the same sixty."""
+    some = random.Random(8)
+    words = [f"w{some.randrange(3_000)}" for _ in range(60)]
+    texts = [[f"w{some.randrange(3_000)}" for _ in range(90)] + words * (i % 3 == 0) for i in range(12)]
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, texts[1]])], "doc_id bigint, text string")
+
+
+@pytest.mark.parametrize("operation", [near_duplicates, repeated_passages])
+def test_an_operation_leaves_only_its_result(spark, operation):
+    before = stored_tables(spark)
+    found = operation(random_documents(spark))
+    left = stored_tables(spark) - before
+    assert {name.split("/")[0] for name in left} == {operation.__name__} and len(left) == 1
+    assert found.count() >= 4
+
+
+def test_tables_of_an_operation_within_another_go_with_the_outer_one(spark):
+    @leaves("inner")
+    def inner():
+        return stored(stored(spark.range(5), "one"), "two").where("id > 1")
+
+    @leaves("outer")
+    def outer(fails: bool):
+        rows = inner()
+        assert made() == ["inner"]
+        return rows.selectExpr("assert_true(id < 0)" if fails else "id + 1 as id")
+
+    def made() -> list[str]:
+        names = [p.split("/")[0] for p in stored_tables(spark) - before]
+        return [name for name in names if name != "outer"]
+
+    before = stored_tables(spark)
+    with pytest.raises(Exception, match="is not true"):
+        outer(True)
+    assert made() == []
+    assert sorted(r.id for r in outer(False).collect()) == [3, 4, 5] and made() == []
+
+
+def test_packing_moves_no_tokens_between_tasks(spark, capsys):
+    packed = pack(random_documents(spark).repartition(3), tokenizer_text(), with_ids=True)
+    packed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert packed.count() == 13
 
 
 def test_a_filter_keeps_all_matches_and_moves_no_other_rows(spark, capsys):
